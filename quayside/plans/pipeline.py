@@ -131,7 +131,14 @@ class Warehouse:
         return self.clean_table(entity, ts)
 
     # -- loading ---------------------------------------------------------
-    def ingest(self, listing: DataFrame, load_time: _dt.datetime, folder: str = "landing", operation: str = "append") -> DataFrame:
+    def ingest(
+        self,
+        listing: DataFrame,
+        load_time: _dt.datetime,
+        folder: str = "landing",
+        operation: str = "append",
+        once: bool = False,
+    ) -> DataFrame:
         """Load every new, valid delivery file of ``listing`` and log it.
 
         Discover → route → skip loaded (same name and checksum) → validate
@@ -140,6 +147,10 @@ class Warehouse:
         Returns one row per discovered file: file_name, target, status
         (``loaded``, ``rejected``, ``already_loaded``, ``unrouted``),
         rows_appended. The outcome is stored in ``load_runs`` at ``load_time``.
+
+        With ``once``, ``operation`` names this load uniquely (a stream batch)
+        and any write already recorded under it is skipped, so a load that
+        is run again after a failure appends nothing twice.
         """
         t = ts_lit(load_time)
         routed = landing.route(landing.discover(listing, folder))
@@ -147,8 +158,8 @@ class Warehouse:
         checked = landing.validate(pending)
         accepted = pending.join(checked.where("accepted").select("file_name", "data_lines"), "file_name", "left_semi")
         for entity in (SALES, CUSTOMERS):
-            self.store.write_commit(entity.raw_table, landing.delivered_rows(accepted, entity.raw_table, t), load_time, operation)
-        self.store.write_commit(LOG_TABLE, landing.log_rows(accepted, t), load_time, operation)
+            self._write(entity.raw_table, landing.delivered_rows(accepted, entity.raw_table, t), load_time, operation, once)
+        self._write(LOG_TABLE, landing.log_rows(accepted, t), load_time, operation, once)
         outcome = (
             routed.select("file_name", "target")
             .join(pending.select("file_name", "checksum"), "file_name", "left")
@@ -166,11 +177,20 @@ class Warehouse:
                 t.alias("load_time"),
             )
         )
-        got = self.store.write_commit(RUNS_TABLE, outcome, load_time, operation)
-        return self.store.read_commit(RUNS_TABLE, LOAD_RUNS, load_time, got["attempt"]).select(
+        got = self._write(RUNS_TABLE, outcome, load_time, operation, once)
+        return self.store.read_commit(RUNS_TABLE, LOAD_RUNS, got["commit_time"], got["attempt"]).select(
             "file_name", "target", "status", "rows_appended"
         )
 
+    def _write(self, table: str, df: DataFrame, commit_time: _dt.datetime, operation: str, once: bool) -> dict:
+        if once:
+            for t, op, attempt in self.store.commit_list(table):
+                if op == operation:
+                    return {"attempt": attempt, "commit_time": t}
+        got = self.store.write_commit(table, df, commit_time, operation)
+        got["commit_time"] = commit_time
+        return got
+
     # -- merging ---------------------------------------------------------
     def merge_entity(self, entity: Entity, run_time: _dt.datetime) -> dict[str, int]:
         """One guarded upsert of clean(raw loaded so far) into the clean table.
@@ -228,13 +248,16 @@ class Warehouse:
         One run per distinct load time of the raw tables. The change logs of
         all runs are derived in one pass each (see ``history``) and written as
         one commit per run, instead of rescanning the raw tables once per run.
+        As in a weekly merge, a written row that breaks NOT NULL fails the
+        rebuild and leaves the tables unrecorded.
         """
         raw_s, raw_c = self.raw(SALES), self.raw(CUSTOMERS)
         times = [r.commit_time for r in history.run_times(raw_s, raw_c).orderBy("commit_time").collect()]
         sales_log = history.replay_change_log(raw_s, SALES)
         customers_log = history.replay_change_log(raw_c, CUSTOMERS)
-        self.store.write_commits(SALES.clean_table, sales_log, "commit_time", "rebuild", times)
-        self.store.write_commits(CUSTOMERS.clean_table, customers_log, "commit_time", "rebuild", times)
+        for entity, log in ((SALES, sales_log), (CUSTOMERS, customers_log)):
+            checks = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in entity.declared_not_null}
+            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks)
         mart_log = history.mart_change_log(self.change_log(SALES.clean_table), self.change_log(CUSTOMERS.clean_table))
         self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times)
 

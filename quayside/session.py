@@ -29,7 +29,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str = "local[*]", app_name: str = "quayside", **conf: str) -> SparkSession:
     """Create (or reuse) a session with JOB_CONF plus any extra settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", **conf}.items():
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**JOB_CONF, **defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

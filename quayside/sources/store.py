@@ -125,17 +125,37 @@ class Store:
         got["attempt"] = attempt
         return got
 
-    def write_commits(self, table: str, df: DataFrame, time_col: str, operation: str, times: list[_dt.datetime]) -> None:
+    def write_commits(
+        self,
+        table: str,
+        df: DataFrame,
+        time_col: str,
+        operation: str,
+        times: list[_dt.datetime],
+        checks: dict | None = None,
+    ) -> None:
         """Write many commits in one job, one folder per distinct ``time_col``.
 
         ``times`` lists every commit time to record (one per run, a bounded
-        list), including runs that changed nothing.
+        list), including runs that changed nothing. ``checks`` are violation
+        counts observed during the write, as in ``write_commit``; if any is
+        above zero no commit is recorded.
         """
+        from quayside.operators.constraints import ConstraintViolation
+
         attempt = uuid.uuid4().hex
         labelled = df.withColumns(
             {"_commit": F.date_format(F.col(time_col), _LABEL_SQL), "_attempt": F.lit(attempt)}
         )
+        obs = None
+        if checks:
+            obs = Observation(f"checks_{table}_{attempt[:8]}")
+            labelled = labelled.observe(obs, *[c.alias(n) for n, c in checks.items()])
         labelled.write.mode("append").partitionBy("_commit", "_attempt").parquet(f"{self.root}/{table}")
+        if obs is not None:
+            bad = {k: int(v) for k, v in obs.get.items() if v}
+            if bad:
+                raise ConstraintViolation(f"{table}: {bad}; {len(times)} commits not recorded")
         self._record([(table, t, operation, attempt, None) for t in times])
 
     def expire_before(self, table: str, horizon: _dt.datetime, kept: DataFrame) -> int:
