@@ -119,7 +119,7 @@ def parse_lines(files: DataFrame, target: str) -> DataFrame:
     typed = []
     oks = [F.size("_f") == len(fields)]
     for i, f in enumerate(fields):
-        value, ok = _parse_field(F.col("_f")[i], f.dataType)
+        value, ok = _parse_field(F.get(F.col("_f"), i), f.dataType)
         typed.append(F.when(F.size("_f") == len(fields), value).alias(f.name))
         oks.append(ok)
     line_ok = oks[0]

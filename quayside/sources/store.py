@@ -48,11 +48,16 @@ def commit_label(ts: _dt.datetime) -> str:
 
 @dataclass
 class Store:
-    """A warehouse root holding tables with commit history."""
+    """A warehouse root holding tables with commit history.
+
+    A store has one writer. It reads the commit record once and then keeps
+    it current itself, so table reads do not re-read the record.
+    """
 
     spark: SparkSession
     root: str
     bases: dict[str, DataFrame] = field(default_factory=dict)
+    _known: list[tuple] | None = field(default=None, init=False, repr=False)
 
     # -- commit record -------------------------------------------------
     def commits(self) -> DataFrame:
@@ -62,21 +67,22 @@ class Store:
             return self.spark.createDataFrame([], COMMITS)
 
     def _record(self, rows: list[tuple]) -> None:
+        self._entries()
         self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._known.extend(rows)
+
+    def _entries(self) -> list[tuple]:
+        if self._known is None:
+            self._known = [tuple(r) for r in self.commits().collect()]
+        return self._known
 
     def commit_list(self, table: str) -> list[tuple[_dt.datetime, str, str]]:
         """(commit_time, operation, attempt) of a table, oldest first.
 
         This is metadata, one entry per run, so it is read to the driver.
         """
-        rows = (
-            self.commits()
-            .where(F.col("table_name") == table)
-            .select("commit_time", "operation", "attempt")
-            .orderBy("commit_time", "operation")
-            .collect()
-        )
-        return [(r.commit_time, r.operation, r.attempt) for r in rows]
+        rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table]
+        return sorted(rows, key=lambda r: (r[0], r[1]))
 
     def has_commit(self, table: str, commit_time: _dt.datetime) -> bool:
         return any(t == commit_time and op != "expire" for t, op, _ in self.commit_list(table))
