@@ -148,18 +148,25 @@ class Warehouse:
         (``loaded``, ``rejected``, ``already_loaded``, ``unrouted``),
         rows_appended. The outcome is stored in ``load_runs`` at ``load_time``.
 
-        With ``once``, ``operation`` names this load uniquely (a stream batch)
-        and any write already recorded under it is skipped, so a load that
-        is run again after a failure appends nothing twice.
+        All of a load's commits are recorded in one append, so a load that
+        fails midway leaves nothing visible. With ``once``, ``operation``
+        names this load uniquely (a stream batch); if it is already recorded
+        the load is not repeated and its recorded outcome is returned.
         """
         t = ts_lit(load_time)
+        if once:
+            for _, op, _ in self.store.commit_list(RUNS_TABLE):
+                if op == operation:
+                    return self._load_outcome(load_time, operation)
         routed = landing.route(landing.discover(listing, folder))
         pending = landing.skip_loaded(routed, self.load_log())
         checked = landing.validate(pending)
         accepted = pending.join(checked.where("accepted").select("file_name", "data_lines"), "file_name", "left_semi")
+        entries = []
         for entity in (SALES, CUSTOMERS):
-            self._write(entity.raw_table, landing.delivered_rows(accepted, entity.raw_table, t), load_time, operation, once)
-        self._write(LOG_TABLE, landing.log_rows(accepted, t), load_time, operation, once)
+            rows = landing.delivered_rows(accepted, entity.raw_table, t)
+            entries.append(self.store.write_commit(entity.raw_table, rows, load_time, operation, record=False)["entry"])
+        entries.append(self.store.write_commit(LOG_TABLE, landing.log_rows(accepted, t), load_time, operation, record=False)["entry"])
         outcome = (
             routed.select("file_name", "target")
             .join(pending.select("file_name", "checksum"), "file_name", "left")
@@ -177,19 +184,21 @@ class Warehouse:
                 t.alias("load_time"),
             )
         )
-        got = self._write(RUNS_TABLE, outcome, load_time, operation, once)
-        return self.store.read_commit(RUNS_TABLE, LOAD_RUNS, got["commit_time"], got["attempt"]).select(
+        got = self.store.write_commit(RUNS_TABLE, outcome, load_time, operation, record=False)
+        # Raw rows, log rows and the outcome become visible together.
+        self.store.record_all(entries + [got["entry"]])
+        return self.store.read_commit(RUNS_TABLE, LOAD_RUNS, load_time, got["attempt"]).select(
             "file_name", "target", "status", "rows_appended"
         )
 
-    def _write(self, table: str, df: DataFrame, commit_time: _dt.datetime, operation: str, once: bool) -> dict:
-        if once:
-            for t, op, attempt in self.store.commit_list(table):
-                if op == operation:
-                    return {"attempt": attempt, "commit_time": t}
-        got = self.store.write_commit(table, df, commit_time, operation)
-        got["commit_time"] = commit_time
-        return got
+    def _load_outcome(self, load_time: _dt.datetime, operation: str) -> DataFrame:
+        """The recorded outcome of an earlier load named ``operation``."""
+        for t, op, attempt in self.store.commit_list(RUNS_TABLE):
+            if op == operation:
+                return self.store.read_commit(RUNS_TABLE, LOAD_RUNS, t, attempt).select(
+                    "file_name", "target", "status", "rows_appended"
+                )
+        raise KeyError(operation)
 
     # -- merging ---------------------------------------------------------
     def merge_entity(self, entity: Entity, run_time: _dt.datetime) -> dict[str, int]:

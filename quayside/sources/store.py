@@ -101,7 +101,8 @@ class Store:
         checks: dict | None = None,
         metrics: dict | None = None,
         where=None,
-    ) -> dict[str, int]:
+        record: bool = True,
+    ) -> dict:
         """Append ``df`` as the table's commit at ``commit_time``.
 
         ``checks`` maps names to violation counts (aggregate Columns) and
@@ -110,7 +111,9 @@ class Store:
         is not recorded (the table is unchanged) and ConstraintViolation is
         raised. ``where`` filters the rows to write after they are observed,
         so metrics may count rows that are not written. Returns the observed
-        counts, with ``rows`` written.
+        counts, with ``rows`` written. With ``record=False`` the commit is
+        written but not recorded; the caller records it (``record_all``),
+        possibly together with other commits, making them visible at once.
         """
         from quayside.operators.constraints import ConstraintViolation
 
@@ -127,10 +130,17 @@ class Store:
         bad = {k[6:]: v for k, v in got.items() if k.startswith("check:") and v}
         if bad:
             raise ConstraintViolation(f"{table}: {bad}; commit at {commit_time} not recorded")
-        self._record([(table, commit_time, operation, attempt, got["rows"])])
+        entry = (table, commit_time, operation, attempt, got["rows"])
+        if record:
+            self._record([entry])
         got["attempt"] = attempt
+        got["entry"] = entry
         return got
 
+    def record_all(self, entries: list[tuple]) -> None:
+        """Record written commits together: one append makes them all visible."""
+        self._record(entries)
+
     def write_commits(
         self,
         table: str,
