@@ -266,9 +266,9 @@ class Warehouse:
         customers_log = history.replay_change_log(raw_c, CUSTOMERS)
         for entity, log in ((SALES, sales_log), (CUSTOMERS, customers_log)):
             checks = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in entity.declared_not_null}
-            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks)
+            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks, cluster_by=entity.key)
         mart_log = history.mart_change_log(self.change_log(SALES.clean_table), self.change_log(CUSTOMERS.clean_table))
-        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times)
+        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times, cluster_by="sale_id")
 
 
 def _action_metrics() -> dict:

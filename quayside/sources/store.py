@@ -149,18 +149,24 @@ class Store:
         operation: str,
         times: list[_dt.datetime],
         checks: dict | None = None,
+        cluster_by: str | None = None,
     ) -> None:
         """Write many commits in one job, one folder per distinct ``time_col``.
 
         ``times`` lists every commit time to record (one per run, a bounded
         list), including runs that changed nothing. ``checks`` are violation
         counts observed during the write, as in ``write_commit``; if any is
-        above zero no commit is recorded.
+        above zero no commit is recorded. Rows are range-partitioned on
+        (``time_col``, ``cluster_by``) first, so each task writes a few
+        commit folders instead of one small file in every folder, while a
+        large commit still spreads over several tasks.
         """
         from quayside.operators.constraints import ConstraintViolation
 
         attempt = uuid.uuid4().hex
-        labelled = df.withColumns(
+        order = [F.col(time_col)] + ([F.col(cluster_by)] if cluster_by else [])
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        labelled = df.repartitionByRange(parts, *order).withColumns(
             {"_commit": F.date_format(F.col(time_col), _LABEL_SQL), "_attempt": F.lit(attempt)}
         )
         obs = None
