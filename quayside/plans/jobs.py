@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -424,6 +425,9 @@ def clone_clean_tables(spark: SparkSession, d: str) -> DataFrame:
         names[entity.clean_table] = spark.range(1).select(snapshot_name(entity.clean_table, ts_lit(now))).first()[0]
     clone_root = f"{wh.root}/clones"
     snapshots = {e.clean_table: wh.as_of(e.clean_table, ts, now) for e in (CUSTOMERS, SALES)}
+    taken = [n for n in names.values() if _table_exists(spark, f"{clone_root}/{n}")]
+    if taken:
+        raise FileExistsError(f"clone tables already exist: {taken}; nothing written")
     rows = []
     for table, df in snapshots.items():
         path = f"{clone_root}/{names[table]}"
@@ -432,6 +436,14 @@ def clone_clean_tables(spark: SparkSession, d: str) -> DataFrame:
     return spark.createDataFrame(rows, "clone_name string, source_table string, as_of timestamp_ntz, row_count bigint")
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def restore_sales_clean(spark: SparkSession, d: str) -> DataFrame:
     """sales_clean as of an hour before 2025-12-15 02:30, written to sales_clean_restored."""
     now = _t("2025-12-15 02:30:00")

@@ -129,3 +129,14 @@ def test_secure_view_follows_role(spark, wh):
 def test_second_load_of_same_files_loads_nothing(spark, wh):
     again = wh.ingest(listing(spark, {"sales_2.csv": SALES_2, "customers_2.csv": CUSTOMERS_2}, T2), T2 + dt.timedelta(hours=1))
     assert {r.status for r in again.collect()} == {"already_loaded"}
+
+
+def test_clone_fails_without_writing_when_a_name_exists(spark, wh, monkeypatch):
+    from quayside.plans import jobs
+
+    monkeypatch.setattr(jobs, "_table_exists", lambda _spark, path: path.endswith("SALES_CLEAN_CLONE_20251215_033000"))
+    monkeypatch.setattr(jobs, "_rebuilt", lambda _spark, _d, _label: wh)
+    with pytest.raises(FileExistsError):
+        jobs.clone_clean_tables(spark, "unused")
+    monkeypatch.undo()
+    assert not jobs._table_exists(spark, f"{wh.root}/clones/CUSTOMERS_CLEAN_CLONE_20251215_033000")
