@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.llm import exact, licenses, minhash, mixing
+from quayside.llm import bpe, exact, licenses, minhash, mixing, quality, toxicity
+from quayside.llm.labelled import held_out, training_sample
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +33,42 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, white space aside."""
     return exact.exact_duplicates(_table(spark, data_dir, "documents")).drop("row")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from a third less of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.train_quality(training_sample(docs, _table(spark, data_dir, "labels"), "quality", 3, 1))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+TOXIC = 0.3
+
+
+def _toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = _table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity(training_sample(docs, labels, "toxic", 4, 2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from a quarter less of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, _toxicity_model(docs, data_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def accepted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``docs`` that the toxicity model does not reject."""
+    model = _toxicity_model(docs.select("doc_id", "text"), data_dir)
+    return toxicity.score_toxicity(docs, model, "toxicity_score").where(F.col("toxicity_score") < TOXIC).select(*docs.columns)
+
+
+def rank_file() -> str:
+    """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document."""
+    return bpe.token_digests(_table(spark, data_dir, "documents"), rank_file())

@@ -67,3 +67,12 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 23) -
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a), sizes.slice(a, b - a).to_pylist()
+
+
+def hash_bytes(items: list[bytes]) -> np.ndarray:
+    """64-bit hash of each non-empty byte string."""
+    lengths = np.fromiter(map(len, items), np.int64, len(items))
+    starts = np.cumsum(lengths) - lengths
+    data = np.frombuffer(b"".join(items), np.uint8).astype(np.uint64) + np.uint64(1)
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    return mix(np.add.reduceat(data * powers(int(lengths.max()))[place], starts))
