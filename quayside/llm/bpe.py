@@ -11,6 +11,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ from quayside.llm.words import hash_bytes, mix, text_slices
 
 # How texts are split for the rank files that this module reads.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that a split at single spaces and line feeds would not respect.
+UNEVEN = regex.compile(r"^\s|\s$|\s\s|[^\S \n]")
+#: Most words that a worker remembers with their ids.
+REMEMBERED = 400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,7 +83,10 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT) -> None:
         self.ranks, self.pattern = ranks, pattern
+        self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.names = {rank: str(rank) for rank in ranks.values()}
+        self.known: dict[str, list[int]] = {}
         self.hash = PerfectHash([*ranks])
         self.slots: list[bytes] = [b""] * len(ranks)
         for token, slot in zip(ranks, self.hash.slots([*ranks]).tolist()):
@@ -113,17 +121,25 @@ class Codec:
         return [[self.ranks[d]] if self.slots[s] == d else self.merged(d) for d, s in zip(data, slots)]
 
     def encode(self, text: str) -> list[int]:
-        pieces = regex.findall(self.pattern, text)
-        return [i for ids in self.encode_pieces(pieces) for i in ids]
+        """Ids of a text. No pre-token spans a single space or line feed, so words are looked up first."""
+        if UNEVEN.search(text):
+            words = self.split(text)
+        else:
+            words = text.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r") if text else []
+        new = [w for w in set(words) if w not in self.known]
+        if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known, new = {}, [*set(words)]
+            pieces = [self.split(w) for w in new]
+            ids = iter(self.encode_pieces([p for each in pieces for p in each]))
+            for w, each in zip(new, pieces):
+                self.known[w] = [i for _ in each for i in next(ids)]
+        return [*chain.from_iterable(map(self.known.__getitem__, words))]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-#: Most pre-tokens that a task remembers.
-REMEMBERED = 300_000
-
-
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encode and decode every text of ``docs(doc_id, text, ...)``.
 
@@ -134,19 +150,13 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     codec = docs.sparkSession.sparkContext.broadcast(Codec(read_ranks(rank_file)))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = codec.value, {}
-        split = regex.compile(own.pattern).findall
+        own = codec.value
         for batch in batches:
             for part, texts in text_slices(batch, "text", 1 << 22):
                 rows = []
                 for text in texts:
-                    pieces = split((text or b"").decode())
-                    if new := [p for p in set(pieces) if p not in known]:
-                        if len(known) > REMEMBERED:
-                            known, new = {}, [*set(pieces)]
-                        known |= zip(new, own.encode_pieces(new))
-                    ids = [i for p in pieces for i in known[p]]
-                    written = ",".join(map(str, ids)).encode()
+                    ids = own.encode((text or b"").decode())
+                    written = ",".join(map(own.names.__getitem__, ids)).encode()
                     rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
                 counts, encoded, decoded = zip(*rows)
                 yield pa.record_batch([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact, licenses, minhash, mixing, quality, toxicity
+from quayside.llm import bpe, exact, katz, licenses, minhash, mixing, pages, quality, topk, toxicity
 from quayside.llm.labelled import held_out, training_sample
+from quayside.llm.labelled_pages import labelled_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,20 @@ def rank_file() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document."""
     return bpe.token_digests(_table(spark, data_dir, "documents"), rank_file())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return topk.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_texts(_table(spark, data_dir, "pages"), pages.train_blocks(labelled_pages()))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of four fifths of them."""
+    scored = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out(F.col("doc_id"), 5, 1))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

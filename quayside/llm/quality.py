@@ -67,7 +67,8 @@ def features_of(sample: DataFrame, features: Callable[[pa.Array], np.ndarray]) -
                 yield pa.record_batch([part.column("label"), pa.array(list(features(part.column("text"))), pa.list_(pa.float64()))], names=["label", "x"])
 
     found = sample.select("text", "label").mapInArrow(rows, "label int, x array<double>").toPandas()
-    x, y = np.array(found.x.tolist(), float).reshape(len(found), -1), found.label.to_numpy(float)
+    width = features(pa.array([""])).shape[1]
+    x, y = np.array(found.x.tolist(), float).reshape(-1, width), found.label.to_numpy(float)
     order = np.lexsort([*x.T, y])
     return x[order], y[order]
 
