@@ -15,8 +15,8 @@ million at a similarity of 0.85), so:
 
 Members of a posting list are first compared with its most central document,
 which connects a large group of copies in linear work. Only members that stay
-apart from it are then paired with the others of their list. Pairs that agree
-in ``MATCHES`` coordinates are confirmed on their full shingle sets.
+apart from it are then compared with the others of their list, in blocks. All
+links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from quayside.llm.words import hash_words, mix, powers, text_slices
 SHINGLE = 5
 COORDINATES = 64
 MATCHES = 40
+BLOCK_SHINGLES = 200_000
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -111,6 +112,67 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
     return likely.join(sides[0], "u").join(sides[1], "v").where(100 * common >= percent * (F.size("u_set") + F.size("v_set") - common)).select("u", "v")
 
 
+def _links_between(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` and ``right`` are alike, as a matrix."""
+    sizes = np.array([*map(len, left), *map(len, right)])
+    values, column, holders = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner, column = owner[holders[column] > 1], column[holders[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for a in range(0, int(column.max(initial=-1)) + 1, 8192):
+        of = slice(*np.searchsorted(column, [a, a + 8192]))
+        holds = np.zeros((len(sizes), 8192), np.float32)
+        holds[owner[of], column[of] - a] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    either = sizes[: len(left), None] + sizes[len(left) :] - common
+    return 100 * common >= percent * either
+
+
+def _joined_members(percent: int):
+    """Of two blocks of a posting list, few links that connect all that links connect."""
+
+    def joined(table: pa.Table) -> pa.Table:
+        nodes, apart = table["node"].to_numpy(), table["apart"].to_numpy()
+        sets = np.array([None, *(s.values.to_numpy() for s in table["shingles"])], object)[1:]
+        u, v = nodes[apart], nodes[~apart]
+        links = _links_between([*sets[apart]], [*sets[~apart]], percent) if len(u) and len(v) else np.zeros((len(u), len(v)), bool)
+        far = np.iinfo(np.int64).max
+        low, before = u.copy(), None
+        while before is None or (low != before).any():
+            before = low
+            across = np.where(links, low[:, None], far).min(axis=0, initial=far)
+            low = np.minimum(low, np.where(links, np.minimum(across, v), far).min(axis=1, initial=far))
+        across = np.where(links, low[:, None], far).min(axis=0, initial=far)
+        met = across < far
+        return pa.table({"u": pa.array(np.concatenate([u, v[met]]), pa.int64()), "v": pa.array(np.concatenate([low, across[met]]), pa.int64())})
+
+    return joined
+
+
+def _links_in_lists(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) of list members that are apart from their list's centre.
+
+    Lists are cut into blocks of about ``BLOCK_SHINGLES``; each block of apart
+    members meets each block of the list in one task, which compares full sets
+    and returns no more links than members.
+    """
+    placed = placed.withColumn("apart", F.col("component") != F.col("centre"))
+    open_lists = placed.where("apart").select("key").distinct()
+    members = placed.join(open_lists, "key", "left_semi").select("key", "node", "apart")
+    wanted = members.select("node").distinct()
+    sets = stored(texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, shingles array<long>"), "shingles")
+    members = members.join(sets.select("node", F.size("shingles").alias("n")), "node")
+    cuts = members.groupBy("key").agg(*(F.ceil(F.sum(n) / BLOCK_SHINGLES).alias(c) for n, c in ((F.when(F.col("apart"), F.col("n")).otherwise(0), "rows"), (F.col("n"), "columns"))))
+    members = members.join(cuts, "key")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    upto = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    asked = members.where("apart").select("key", "node", "apart", own("rows").alias("i"), F.explode(upto("columns")).alias("j"))
+    met = members.select("key", "node", F.lit(False).alias("apart"), F.explode(upto("rows")).alias("i"), own("columns").alias("j"))
+    return asked.unionByName(met).join(sets, "node").groupBy("key", "i", "j").applyInArrow(_joined_members(percent), "u long, v long").where("u <> v").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group the documents of ``docs(doc_id, text, ...)`` that nearly repeat others.
 
@@ -140,9 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     grouped = postings.join(linked, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     centre = central.join(linked, central.v == linked.node, "left").select("key", F.coalesce("component", "v").alias("centre"))
     placed = stored(grouped.join(centre, "key"), "placed")
-    apart = placed.where("component <> centre").select("key", F.col("node").alias("u"), F.col("component").alias("u_component"))
-    rest = apart.join(placed, "key").where("u_component <> component and (component = centre or u < node)").select("u", F.col("node").alias("v")).distinct()
-    more = _confirmed(rest, nodes, texts, percent)
+    more = _links_in_lists(placed, texts, percent)
     components = connected_components(links.unionByName(more))
 
     named = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
