@@ -31,12 +31,13 @@ def newest_first_key(version: str, tie_break: tuple[str, ...]) -> Column:
     Order: a null ``version`` first, then the greatest ``version``, then each
     tie-break column ascending with nulls last. Text compares as UTF-8 bytes,
     which is code point order. Used with ``F.min`` so the choice is a
-    partial (map-side) aggregate instead of a sort of each whole key group.
+    partial (map-side) aggregate instead of a sort of each whole key group. The
+    version is compared as wall-clock time, whatever the session's time zone.
     """
     v = F.col(version)
     parts = [
         v.isNotNull().alias("_v_present"),
-        (-F.unix_micros(v.cast("timestamp"))).alias("_v_desc"),
+        (ts_lit("1970-01-01 00:00:00") - v).alias("_v_desc"),
     ]
     for i, name in enumerate(tie_break):
         c = F.col(name)
@@ -80,4 +81,5 @@ def initcap_words(text: Column) -> Column:
 
     Characters without case (CJK, digits, hyphen, apostrophe) stay as they are.
     """
-    return F.initcap(text)
+    words = F.regexp_extract_all(text, F.lit(r"(?U)(\s+|\S+)"), F.lit(1))
+    return F.array_join(F.transform(words, F.initcap), "")

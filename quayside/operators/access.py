@@ -14,18 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.schemas import ADMIN_ROLE
 
-# Role-map rows up to which the map is broadcast; the map is a fixed
-# entitlement list, and a larger one is joined by shuffling instead.
-BROADCAST_ROWS = 100_000
-
 ROLE_VARIABLE = "reader_role"
 
 
-def _bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only after checking it has at most ``limit`` rows."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def role_pairs(role_map: DataFrame) -> DataFrame:
     """Distinct (role_name, allowed_region) pairs with a non-null region."""
     return role_map.where(F.col("allowed_region").isNotNull()).select("role_name", "allowed_region").distinct()
@@ -36,30 +27,32 @@ def row_policy(mart: DataFrame, role_map: DataFrame, role: str, column: str = "r
     if role == ADMIN_ROLE:
         return mart
     allowed = role_pairs(role_map).where(F.col("role_name") == role).select("allowed_region")
-    return mart.join(_bounded_broadcast(allowed), mart[column] == allowed["allowed_region"], "left_semi")
+    return mart.join(allowed, mart[column] == allowed["allowed_region"], "left_semi")
 
 
 def visible_counts(mart: DataFrame, role_map: DataFrame, column: str = "region") -> DataFrame:
     """Rows each role sees: ACCOUNTADMIN and every mapped role, zeros included.
 
+    A null role in the map is a role that sees nothing.
+
     One pass: the mart's rows are counted per region first (combined
     map-side), and only those per-region counts meet the role map.
     """
     per_region = mart.groupBy(F.col(column).alias("allowed_region")).agg(F.count(F.lit(1)).alias("n"))
     pairs = role_pairs(role_map)
     per_role = pairs.join(per_region, "allowed_region").groupBy("role_name").agg(F.sum("n").alias("n"))
-    roles = role_map.select("role_name").where(F.col("role_name").isNotNull()).distinct()
-    mapped = roles.join(per_role, "role_name", "left").select("role_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("visible_rows"))
+    roles = role_map.select("role_name").distinct()
+    mapped = roles.join(per_role.where("role_name is not null"), "role_name", "left").select("role_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("visible_rows"))
     admin = mart.agg(F.count(F.lit(1)).cast("bigint").alias("visible_rows")).select(
         F.lit(ADMIN_ROLE).alias("role_name"), "visible_rows"
     )
-    return mapped.where(F.col("role_name") != ADMIN_ROLE).unionByName(admin)
+    return mapped.where(~F.col("role_name").eqNullSafe(ADMIN_ROLE)).unionByName(admin)
 
 
 def admin_only(mart: DataFrame, role_map: DataFrame, column: str = "region") -> DataFrame:
     """Rows no mapped role can see: null regions or regions no role lists."""
     regions = role_map.where(F.col("allowed_region").isNotNull()).select("allowed_region").distinct()
-    return mart.join(_bounded_broadcast(regions), mart[column] == regions["allowed_region"], "left_anti")
+    return mart.join(regions, mart[column] == regions["allowed_region"], "left_anti")
 
 
 def create_secure_view(spark: SparkSession, mart: DataFrame, role_map: DataFrame, name: str = "secure_mart") -> str:

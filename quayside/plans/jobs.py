@@ -20,6 +20,7 @@ from quayside.functions.columns import snapshot_name, ts_lit
 from quayside.operators import access, clean, history, reports
 from quayside.operators.merge import action_counts, always, checked_upsert, newer_version, upsert
 from quayside.plans.pipeline import MART_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
+from quayside.plans.replay import Replay
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.session import configure, fresh_workspace
 from quayside.sources import landing
@@ -65,6 +66,11 @@ def _rebuilt(spark: SparkSession, d: str, label: str) -> Warehouse:
     return wh
 
 
+def _replayed(spark: SparkSession, d: str) -> Replay:
+    configure(spark)
+    return Replay(*_raw(spark, d))
+
+
 # -- cleaning ----------------------------------------------------------------
 def clean_sales(spark: SparkSession, d: str) -> DataFrame:
     """Newest valid version of each sale, negative amounts set to zero."""
@@ -209,9 +215,15 @@ def customers_clean_change_log(spark: SparkSession, d: str) -> DataFrame:
     return _rebuilt(spark, d, "replay").change_log(CUSTOMERS.clean_table)
 
 
+def mart_change_log(spark: SparkSession, d: str) -> DataFrame:
+    """Every mart row version that the weekly runs wrote, stamped with the run time."""
+    log = _rebuilt(spark, d, "replay").change_log(MART_TABLE)
+    return log.select("commit_time", "sale_id", "action", *MART_COLUMNS[1:])
+
+
 def stale_mart_rows(spark: SparkSession, d: str) -> DataFrame:
     """Mart rows left behind because their sale no longer joins a clean customer."""
-    wh = _rebuilt(spark, d, "replay")
+    wh = _replayed(spark, d)
     sales = wh.clean_table(SALES)
     joined = history.join_sales_customers(sales, wh.clean_table(CUSTOMERS)).select("sale_id")
     stale = wh.mart().join(joined, "sale_id", "left_anti")
@@ -221,13 +233,13 @@ def stale_mart_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def mart_total_count(spark: SparkSession, d: str) -> DataFrame:
     """Number of mart rows, the figure each run returns."""
-    return _rebuilt(spark, d, "replay").mart().agg(F.count(F.lit(1)).cast("bigint").alias("total_count"))
+    return _replayed(spark, d).mart().agg(F.count(F.lit(1)).cast("bigint").alias("total_count"))
 
 
 def layer_counts(spark: SparkSession, d: str) -> DataFrame:
     """Row counts of every layer, raw through clean and merged to the mart."""
     raw_s, raw_c = _raw(spark, d)
-    wh = _rebuilt(spark, d, "replay")
+    wh = _replayed(spark, d)
     layers = [
         ("raw_sales", raw_s),
         ("raw_customers", raw_c),
@@ -246,25 +258,25 @@ def layer_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def top_discounts(spark: SparkSession, d: str) -> DataFrame:
     """The ten mart sales with the highest discount, and who bought them."""
-    mart = _rebuilt(spark, d, "replay").mart()
+    mart = _replayed(spark, d).mart()
     return reports.top_k(mart, [F.col("discount_applied").desc_nulls_first(), F.col("sale_id").asc()], TOP_K)
 
 
 def latest_clean_sales(spark: SparkSession, d: str) -> DataFrame:
     """The ten most recently updated rows of sales_clean."""
-    t = _rebuilt(spark, d, "replay").clean_table(SALES).select(*SALES.columns)
+    t = _replayed(spark, d).clean_table(SALES).select(*SALES.columns)
     return reports.top_k(t, [F.col("last_updated").desc_nulls_first(), F.col("sale_id").asc()], TOP_K)
 
 
 def latest_clean_customers(spark: SparkSession, d: str) -> DataFrame:
     """The ten most recently updated rows of customers_clean."""
-    t = _rebuilt(spark, d, "replay").clean_table(CUSTOMERS).select(*CUSTOMERS.columns)
+    t = _replayed(spark, d).clean_table(CUSTOMERS).select(*CUSTOMERS.columns)
     return reports.top_k(t, [F.col("last_updated").desc_nulls_first(), F.col("customer_id").asc()], TOP_K)
 
 
 def preview_clean_customers(spark: SparkSession, d: str) -> DataFrame:
     """Any ten rows of customers_clean, as a sample look."""
-    return _rebuilt(spark, d, "replay").clean_table(CUSTOMERS).select(*CUSTOMERS.columns).limit(TOP_K)
+    return _replayed(spark, d).clean_table(CUSTOMERS).select(*CUSTOMERS.columns).limit(TOP_K)
 
 
 def ignored_late_versions(spark: SparkSession, d: str) -> DataFrame:
@@ -274,7 +286,7 @@ def ignored_late_versions(spark: SparkSession, d: str) -> DataFrame:
     its load time comes from an as-of lookup into the change log (strictly
     before the run), keyed by sale and load time, then joined back.
     """
-    wh = _rebuilt(spark, d, "replay")
+    wh = _replayed(spark, d)
     raw = read_table(spark, d, "raw_sales")
     valid = clean.valid_rows(raw, SALES).select(*SALES.columns, "load_time").distinct()
     log = wh.change_log(SALES.clean_table).select("sale_id", F.col("commit_time").alias("_t"), F.col("last_updated").alias("_v"))
@@ -374,28 +386,28 @@ def merge_action_counts(spark: SparkSession, d: str) -> DataFrame:
 def sales_clean_as_of(spark: SparkSession, d: str) -> DataFrame:
     """sales_clean as it stood ten minutes before 2025-12-15 02:05."""
     now = _t("2025-12-15 02:05:00")
-    return _rebuilt(spark, d, "asof").as_of(SALES.clean_table, now - _dt.timedelta(minutes=10), now)
+    return _replayed(spark, d).as_of(SALES.clean_table, now - _dt.timedelta(minutes=10), now)
 
 
 def customers_clean_as_of(spark: SparkSession, d: str) -> DataFrame:
     """customers_clean as it stood at 2025-12-10 12:00 (now 2025-12-15 02:05)."""
-    return _rebuilt(spark, d, "asof").as_of(CUSTOMERS.clean_table, _t("2025-12-10 12:00:00"), _t("2025-12-15 02:05:00"))
+    return _replayed(spark, d).as_of(CUSTOMERS.clean_table, _t("2025-12-10 12:00:00"), _t("2025-12-15 02:05:00"))
 
 
 def mart_as_of(spark: SparkSession, d: str) -> DataFrame:
     """The mart as it stood at 2025-12-08 02:00 (now 2025-12-15 01:00)."""
-    return _rebuilt(spark, d, "asof").as_of(MART_TABLE, _t("2025-12-08 02:00:00"), _t("2025-12-15 01:00:00"))
+    return _replayed(spark, d).as_of(MART_TABLE, _t("2025-12-08 02:00:00"), _t("2025-12-15 01:00:00"))
 
 
 def sales_clean_hour_ago(spark: SparkSession, d: str) -> DataFrame:
     """sales_clean as it stood 3600 seconds before 2025-12-15 03:00."""
     now = _t("2025-12-15 03:00:00")
-    return _rebuilt(spark, d, "asof").as_of(SALES.clean_table, now - _dt.timedelta(seconds=3600), now)
+    return _replayed(spark, d).as_of(SALES.clean_table, now - _dt.timedelta(seconds=3600), now)
 
 
 def mart_rows_for_role_as_of(spark: SparkSession, d: str) -> DataFrame:
     """The mart as ASIA saw it at 2025-12-08 02:00, under today's role map."""
-    mart = _rebuilt(spark, d, "asof").as_of(MART_TABLE, _t("2025-12-08 02:00:00"), _t("2025-12-15 01:00:00"))
+    mart = _replayed(spark, d).as_of(MART_TABLE, _t("2025-12-08 02:00:00"), _t("2025-12-15 01:00:00"))
     return access.row_policy(mart, read_table(spark, d, "role_region_map"), ROLE_AS_OF)
 
 
@@ -415,16 +427,20 @@ def history_error(ts, now):
     return HistoryUnavailable(f"raw_sales: {ts} is outside the kept history at {now}")
 
 
-def clone_clean_tables(spark: SparkSession, d: str) -> DataFrame:
-    """Snapshot both clean tables as of an hour before 2025-12-15 03:30 into new named tables."""
+def clone_clean_tables(spark: SparkSession, d: str, folder: str | None = None) -> DataFrame:
+    """Snapshot both clean tables as of an hour before 2025-12-15 03:30 into new named tables.
+
+    They go into ``folder``, a new one if None. If it holds a table of either
+    name, nothing is written.
+    """
     now = _t("2025-12-15 03:30:00")
     ts = now - _dt.timedelta(seconds=3600)
-    wh = _rebuilt(spark, d, "clone")
     names = {}
     for entity in (CUSTOMERS, SALES):
         names[entity.clean_table] = spark.range(1).select(snapshot_name(entity.clean_table, ts_lit(now))).first()[0]
-    clone_root = f"{wh.root}/clones"
-    snapshots = {e.clean_table: wh.as_of(e.clean_table, ts, now) for e in (CUSTOMERS, SALES)}
+    clone_root = folder or fresh_workspace(spark, "clones")
+    replay = _replayed(spark, d)
+    snapshots = {e.clean_table: replay.as_of(e.clean_table, ts, now) for e in (CUSTOMERS, SALES)}
     taken = [n for n in names.values() if _table_exists(spark, f"{clone_root}/{n}")]
     if taken:
         raise FileExistsError(f"clone tables already exist: {taken}; nothing written")
@@ -447,8 +463,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def restore_sales_clean(spark: SparkSession, d: str) -> DataFrame:
     """sales_clean as of an hour before 2025-12-15 02:30, written to sales_clean_restored."""
     now = _t("2025-12-15 02:30:00")
-    wh = _rebuilt(spark, d, "restore")
-    past = wh.as_of(SALES.clean_table, now - _dt.timedelta(seconds=3600), now)
+    wh = _warehouse(spark, d, "restore")
+    past = _replayed(spark, d).as_of(SALES.clean_table, now - _dt.timedelta(seconds=3600), now)
     path = f"{wh.root}/sales_clean_restored"
     past.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -470,25 +486,25 @@ def expire_history(spark: SparkSession, d: str) -> DataFrame:
 # -- row policy --------------------------------------------------------------
 def mart_rows_for_role(spark: SparkSession, d: str) -> DataFrame:
     """The mart as EUROPE sees it under the region row policy."""
-    mart = _rebuilt(spark, d, "policy").mart()
+    mart = _replayed(spark, d).mart()
     return access.row_policy(mart, read_table(spark, d, "role_region_map"), ROLE)
 
 
 def visible_rows_per_role(spark: SparkSession, d: str) -> DataFrame:
     """How many mart rows each role can see."""
-    mart = _rebuilt(spark, d, "policy").mart()
+    mart = _replayed(spark, d).mart()
     return access.visible_counts(mart, read_table(spark, d, "role_region_map"))
 
 
 def admin_only_mart_rows(spark: SparkSession, d: str) -> DataFrame:
     """Mart rows no mapped role can see."""
-    mart = _rebuilt(spark, d, "policy").mart()
+    mart = _replayed(spark, d).mart()
     return access.admin_only(mart, read_table(spark, d, "role_region_map"))
 
 
 def secure_mart_view(spark: SparkSession, d: str) -> DataFrame:
     """The secure view read in turn by every role, plus the admin and an unmapped role."""
-    mart = _rebuilt(spark, d, "policy").mart().checkpoint()
+    mart = _replayed(spark, d).mart().checkpoint()
     role_map = read_table(spark, d, "role_region_map")
     view = access.create_secure_view(spark, mart, role_map)
     roles = [r.role_name for r in role_map.select("role_name").where(F.col("role_name").isNotNull()).distinct().collect()]
@@ -530,6 +546,11 @@ def validate_delivery_files(spark: SparkSession, d: str) -> DataFrame:
     return landing.validate(_pending(spark, d))
 
 
+def rejected_file_report(spark: SparkSession, d: str) -> DataFrame:
+    """Each bad line of the rejected files, with its first failing field and why."""
+    return landing.rejected_lines(_pending(spark, d))
+
+
 def _accepted(spark, d):
     pending = _pending(spark, d)
     ok = landing.validate(pending).where("accepted").select("file_name")

@@ -201,14 +201,16 @@ class Warehouse:
         raise KeyError(operation)
 
     # -- merging ---------------------------------------------------------
-    def merge_entity(self, entity: Entity, run_time: _dt.datetime) -> dict[str, int]:
+    def merge_entity(self, entity: Entity, run_time: _dt.datetime, loaded_upto: _dt.datetime | None = None) -> dict[str, int]:
         """One guarded upsert of clean(raw loaded so far) into the clean table.
 
         Only inserted and updated rows are appended, as the run's commit.
         NOT NULL is checked on exactly those rows while they are written; a
-        breach leaves the table unchanged. Returns the action counts.
+        breach leaves the table unchanged. ``loaded_upto`` is the newest load
+        to merge, by default the run's own time. Returns the action counts.
         """
-        source = _clean(self.raw(entity).where(F.col("load_time") <= ts_lit(run_time)), entity)
+        source = _clean(self.raw(entity).where(F.col("load_time") <= ts_lit(loaded_upto or run_time)), entity)
+        run_time = self.store.next_time(entity.clean_table, run_time)
         merged = upsert(self.clean_table(entity), source, entity.key, newer_version(entity.version), entity.columns)
         written = F.col("action") != "keep"
         got = self.store.write_commit(
@@ -229,6 +231,7 @@ class Warehouse:
         inserted, none deleted. Only rows that differ (null-safe) from the
         stored ones are appended as the run's commit.
         """
+        run_time = self.store.next_time(MART_TABLE, run_time)
         source = history.join_sales_customers(self.clean_table(SALES), self.clean_table(CUSTOMERS))
         target = self.mart()
         merged = upsert(target, source, "sale_id", always, MART_COLUMNS)
@@ -242,13 +245,13 @@ class Warehouse:
         self.store.write_commit(MART_TABLE, changed, run_time, "merge")
         return merged
 
-    def run(self, run_time: _dt.datetime) -> DataFrame:
+    def run(self, run_time: _dt.datetime, loaded_upto: _dt.datetime | None = None) -> DataFrame:
         """One weekly merge run: sales, then customers, then the mart.
 
         Returns the mart after the run with this run's action per sale.
         """
-        self.merge_entity(SALES, run_time)
-        self.merge_entity(CUSTOMERS, run_time)
+        self.merge_entity(SALES, run_time, loaded_upto)
+        self.merge_entity(CUSTOMERS, run_time, loaded_upto)
         return self.merge_mart(run_time)
 
     def rebuild(self) -> None:

@@ -27,10 +27,10 @@ NULL_TOKENS = ("NULL", "")
 
 # Strict text shapes accepted for each field type before the (ANSI) cast.
 _SHAPES = {
-    "bigint": r"^[+-]?[0-9]+$",
-    "decimal": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "decimal": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z",
 }
 
 
@@ -39,7 +39,7 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).rstrip("/") + "/"
     no_scheme = F.regexp_replace(F.col("path"), r"^[A-Za-z][A-Za-z0-9+.-]*:", "")
-    rel = F.substring(no_scheme, F.locate(root_path, no_scheme) + len(root_path), 1 << 20)
+    rel = F.substring(no_scheme, F.locate(root_path, no_scheme) + len(root_path), F.length(no_scheme))
     return files.select(
         rel.alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
@@ -58,7 +58,7 @@ def discover(listing: DataFrame, folder: str = "landing") -> DataFrame:
     Sub-folders, ``.CSV`` and ``.csv.bak`` are not picked up; header-only
     files are. An empty folder gives no rows.
     """
-    pattern = "^" + _escape(folder.strip("/")) + r"/[^/]+\.csv$"
+    pattern = "^" + _escape(folder.strip("/")) + r"/[^/]*\.csv\z"
     return listing.where(F.col("path").rlike(pattern)).withColumn("file_name", base_name(F.col("path")))
 
 
@@ -128,6 +128,31 @@ def parse_lines(files: DataFrame, target: str) -> DataFrame:
     return parts.select("file_name", "line_no", *typed, line_ok.alias("line_ok"))
 
 
+def rejected_lines(files: DataFrame) -> DataFrame:
+    """Every bad line with the first field that fails, for the sender to mend.
+
+    ``line_number`` counts the header as line 1. A wrong number of fields is
+    reported as such; a number outside its type's range as ``overflow``, any
+    other text that does not parse as ``unparsable``.
+    """
+    out = None
+    for target, entity in ENTITIES.items():
+        lines = _lines(files.where(F.col("target") == target)).withColumn("_f", F.split("line", ",", -1))
+        whole = F.size("_f") == len(entity.source.fields)
+        failed = F.when(~whole, F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("field_value"), F.lit("field_count").alias("reason")))
+        for i, f in enumerate(entity.source.fields):
+            text = F.get("_f", i)
+            _, ok = _parse_field(text, f.dataType)
+            number = _SHAPES["decimal" if isinstance(f.dataType, T.DecimalType) else "bigint"]
+            overflow = text.rlike(number) if isinstance(f.dataType, T.NumericType) else F.lit(False)
+            reason = F.when(overflow, "overflow").otherwise("unparsable")
+            failed = failed.when(~ok, F.struct(F.lit(f.name).alias("column_name"), text.alias("field_value"), reason.alias("reason")))
+        part = lines.select("file_name", "target", (F.col("line_no") + 1).cast("bigint").alias("line_number"), failed.alias("failed")).where("failed is not null")
+        part = part.select("file_name", "target", "line_number", "failed.*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def validate(files: DataFrame) -> DataFrame:
     """Per file: data_lines, bad_lines and accepted (no bad line).
 

@@ -21,7 +21,6 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +60,20 @@ class Store:
 
     # -- commit record -------------------------------------------------
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMITS)
+        """The commit record; a folder without any content becomes a new store.
+
+        The empty record is written before any table, so a folder that holds
+        tables but no record has lost it, which is an error.
+        """
+        if self._is_new():
+            self.spark.createDataFrame([], COMMITS).coalesce(1).write.parquet(f"{self.root}/_commits")
+        return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
+
+    def _is_new(self) -> bool:
+        jvm, context = self.spark._jvm, self.spark.sparkContext._jsc
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        files = path.getFileSystem(context.hadoopConfiguration())
+        return not files.exists(path) or len(files.listStatus(path)) == 0
 
     def _record(self, rows: list[tuple]) -> None:
         self._entries()
@@ -84,8 +93,14 @@ class Store:
         rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table]
         return sorted(rows, key=lambda r: (r[0], r[1]))
 
-    def has_commit(self, table: str, commit_time: _dt.datetime) -> bool:
-        return any(t == commit_time and op != "expire" for t, op, _ in self.commit_list(table))
+    def next_time(self, table: str, wanted: _dt.datetime) -> _dt.datetime:
+        """``wanted``, or just after the table's last commit if that is not earlier.
+
+        The newest commit decides a table's current rows, so a merge that runs
+        with an old clock must not be ordered before what it has merged into.
+        """
+        last = max((t for t, _, _ in self.commit_list(table)), default=None)
+        return wanted if last is None or wanted > last else last + _dt.timedelta(microseconds=1)
 
     # -- writes --------------------------------------------------------
     def attach_base(self, table: str, df: DataFrame) -> None:
@@ -178,7 +193,10 @@ class Store:
             bad = {k: int(v) for k, v in obs.get.items() if v}
             if bad:
                 raise ConstraintViolation(f"{table}: {bad}; {len(times)} commits not recorded")
-        self._record([(table, t, operation, attempt, None) for t in times])
+        stored = self.spark.read.schema("_commit string, _attempt string").parquet(f"{self.root}/{table}")
+        counts = stored.where(F.col("_attempt") == attempt).groupBy("_commit").count()
+        rows = {r["_commit"]: r["count"] for r in counts.collect()}
+        self._record([(table, t, operation, attempt, rows.get(commit_label(t), 0)) for t in times])
 
     def expire_before(self, table: str, horizon: _dt.datetime, kept: DataFrame) -> int:
         """Retire history before ``horizon``, keeping the rows still needed.
@@ -215,29 +233,15 @@ class Store:
     def read(self, table: str, schema: T.StructType, as_of: _dt.datetime | None = None) -> DataFrame:
         """Rows of every visible commit at or before ``as_of``, plus the base.
 
-        The filter is on partition columns, so Spark prunes the folders of
-        later, retired or unrecorded attempts without opening them.
+        Only the folders of those commits are opened. One that is recorded with
+        rows but missing fails the read.
         """
-        seen = self.visible(table, as_of)
+        path = f"{self.root}/{table}"
+        rows = {(t, attempt): n for name, t, _, attempt, n in self._entries() if name == table}
+        seen = [f"{path}/_commit={commit_label(t)}/_attempt={a}" for t, a in self.visible(table, as_of) if rows[t, a] != 0]
         df = self.spark.createDataFrame([], schema)
         if seen:
-            path = f"{self.root}/{table}"
-            full = T.StructType(
-                schema.fields
-                + [T.StructField("_commit", T.StringType()), T.StructField("_attempt", T.StringType())]
-            )
-            labels = sorted({commit_label(t) for t, _ in seen})
-            attempts = sorted({a for _, a in seen})
-            try:
-                df = (
-                    self.spark.read.schema(full)
-                    .option("basePath", path)
-                    .parquet(path)
-                    .where(F.col("_commit").isin(labels) & F.col("_attempt").isin(attempts))
-                    .drop("_commit", "_attempt")
-                )
-            except AnalysisException:
-                pass
+            df = self.spark.read.schema(schema).parquet(*seen).select(*schema.fieldNames())
         base = self.bases.get(table)
         if base is not None:
             b = base.select(*schema.fieldNames())

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from conftest import data_dir
 from quayside.operators import access
 from quayside.plans.pipeline import MART_TABLE, Warehouse
 from quayside.schemas import CUSTOMERS, LANDING_FILES, ROLE_REGION_MAP, SALES
@@ -131,12 +132,12 @@ def test_second_load_of_same_files_loads_nothing(spark, wh):
     assert {r.status for r in again.collect()} == {"already_loaded"}
 
 
-def test_clone_fails_without_writing_when_a_name_exists(spark, wh, monkeypatch):
+def test_clone_fails_without_writing_when_a_name_exists(spark):
     from quayside.plans import jobs
 
-    monkeypatch.setattr(jobs, "_table_exists", lambda _spark, path: path.endswith("SALES_CLEAN_CLONE_20251215_033000"))
-    monkeypatch.setattr(jobs, "_rebuilt", lambda _spark, _d, _label: wh)
+    folder, taken = fresh_workspace(spark, "clones"), "SALES_CLEAN_CLONE_20251215_033000"
+    spark.range(3).write.parquet(f"{folder}/{taken}")
     with pytest.raises(FileExistsError):
-        jobs.clone_clean_tables(spark, "unused")
-    monkeypatch.undo()
-    assert not jobs._table_exists(spark, f"{wh.root}/clones/CUSTOMERS_CLEAN_CLONE_20251215_033000")
+        jobs.clone_clean_tables(spark, data_dir("sf0.001"), folder)
+    assert spark.read.parquet(f"{folder}/{taken}").count() == 3
+    assert not jobs._table_exists(spark, f"{folder}/CUSTOMERS_CLEAN_CLONE_20251215_033000")
