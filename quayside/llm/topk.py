@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, in three phases with one cutoff.
 
 The components of all vectors are dealt into slices, each of which ranks by its
-own part of the score. First every slice reports its best candidates per query;
-their known parts give a score that the k-th best candidate reaches at least,
-and from it a cutoff: a candidate below the cutoff in every slice cannot be
-among the best. Next every slice reports all candidates above the cutoff. Those
-that may still reach the k-th best score are then scored in full.
+own part of the score. First every slice reports its best candidates per query.
+The k-th highest score among them, dealt evenly to the slices, is a safe cutoff:
+a candidate below it in every slice cannot be among the best. Next every slice
+reports all candidates that reach the cutoff. Those whose known parts may still
+add up to the k-th score are then scored in full.
 
 Queries meet candidates in blocks, as matrix products. Equal vectors are scored
 once.
@@ -42,38 +42,36 @@ def _sliced(rows: DataFrame, key: str, groups: int, *more: str) -> DataFrame:
     return dealt.groupBy("slice", "dim", f"{key}_block").agg(F.collect_list(F.struct(key, part.alias("part"), *more)).alias(f"{key}_rows"))
 
 
-def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.StructArray]]:
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]]:
     """Partial scores of each pair of blocks, as a matrix of queries by candidates."""
     for batch in batches:
         for i in range(batch.num_rows):
             q, c = (batch.column(f"{side}_rows").slice(i, 1).flatten() for side in "qc")
             parts = [x.field("part").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(x), -1) for x in (q, c)]
-            yield batch.column("slice")[i].as_py(), q.field("q").to_numpy(), c.field("c").to_numpy(), parts[0] @ parts[1].T, q
+            yield q.field("q").to_numpy(), c.field("c").to_numpy(), parts[0] @ parts[1].T, q
 
 
-def _emit(q: np.ndarray, c: np.ndarray, slice_: int, part: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
-    columns = [q, c, np.full(len(q), slice_), part.astype(np.int64), low.astype(np.int64)]
-    return pa.record_batch([pa.array(x, pa.int64()) for x in columns], names=["q", "c", "slice", "part", "low"])
+def _emit(q: np.ndarray, c: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x, pa.int64()) for x in (q, c, part.astype(np.int64))], names=["q", "c", "part"])
 
 
 def _best_lists(k: int):
-    """The k best candidates of each query in a block, with the lowest score there."""
+    """The k best candidates of each query in a block."""
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slice_, q, c, part, _ in _scores(batches):
+        for q, c, part, _ in _scores(batches):
             n = min(k, len(c))
             top = np.argpartition(-part, n - 1, axis=1)[:, :n]
-            yield _emit(np.repeat(q, n), c[top].ravel(), slice_, np.take_along_axis(part, top, 1).ravel(), np.repeat(part.min(axis=1), n))
+            yield _emit(np.repeat(q, n), c[top].ravel(), np.take_along_axis(part, top, 1).ravel())
 
     return best
 
 
 def _above_cutoff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All candidates that reach their query's cutoff in this slice."""
-    for slice_, q, c, part, rows in _scores(batches):
-        limit = np.stack(rows.field("cutoffs").to_numpy(zero_copy_only=False))[:, slice_]
-        i, j = np.nonzero(part >= limit[:, None])
-        yield _emit(q[i], c[j], slice_, part[i, j], np.ceil(limit[i]))
+    for q, c, part, rows in _scores(batches):
+        i, j = np.nonzero(part >= rows.field("reached").to_numpy()[:, None] / SLICES)
+        yield _emit(q[i], c[j], part[i, j])
 
 
 def _ranked(rows: DataFrame, k: int, *order) -> DataFrame:
@@ -91,7 +89,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     repeat a vec_id count once, with the smallest vector. Other columns are
     ignored.
     """
-    schema = "q long, c long, slice long, part long, low long"
+    schema = "q long, c long, part long"
     most = k + 1  # a query meets itself
     first = F.row_number().over(Window.partitionBy("v").orderBy("vec_id")) <= most
     same = _integers(vectors).withColumn("first", first).where("first").groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
@@ -105,29 +103,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     def meet(rows: DataFrame, *more: str) -> DataFrame:
         """Every block of queries beside every block of candidates, slice by slice."""
         copies = _sliced(rows, "q", parts, *more).withColumn("c_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-        return copies.join(blocks, ["slice", "dim", "c_block"]).select("slice", "q_rows", "c_rows")
+        return copies.join(blocks, ["slice", "dim", "c_block"]).select("q_rows", "c_rows")
 
-    lists = stored(meet(unique).mapInArrow(_best_lists(most), schema), "best-lists")
-    lows = lists.groupBy("q", "slice").agg(F.min("low").alias("least"))
-    over = lists.join(lows, ["q", "slice"]).groupBy("q", "c").agg(F.sum(F.col("part") - F.col("least")).alias("over"))
+    def scored(pairs: DataFrame) -> DataFrame:
+        """The full scores of ``pairs(q, c)``."""
+        score = F.aggregate(F.zip_with("q_v", "v", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, b: a + b)
+        both = pairs.join(unique.withColumnRenamed("v", "q_v"), "q").join(candidates, "c")
+        return both.select("q", "c", "ids", score.alias("score"))
+
+    listed = meet(unique).mapInArrow(_best_lists(most), schema).select("q", "c").distinct()
     # With fewer candidates than wanted there is no cutoff.
-    reached = _ranked(over, most, F.desc("over")).groupBy("q").agg(F.when(F.count("*") == most, F.min("over")).otherwise(0).alias("over"))
-    least = lows.groupBy("q").agg(F.transform(F.sort_array(F.collect_list(F.struct("slice", "least"))), lambda x: x["least"]).alias("least"))
-    cutoffs = F.transform("least", lambda x: x + F.col("over") / SLICES).alias("cutoffs")
-    bounded = stored(unique.join(reached, "q").join(least, "q").select("q", "v", cutoffs), "cutoffs")
-
-    entries = meet(bounded, "cutoffs").mapInArrow(_above_cutoff, schema)
-    known = entries.groupBy("q", "c").agg(F.sum("part").alias("part"), F.collect_list("slice").alias("slices"))
-    known = known.join(bounded.select("q", "cutoffs"), "q").join(least, "q")
-    unseen = F.sequence(F.lit(0), F.lit(SLICES - 1))
-    rest = lambda bounds: F.aggregate(unseen, F.lit(0.0), lambda total, i: total + F.when(F.array_contains("slices", i.cast("long")), 0.0).otherwise(F.element_at(bounds, i + 1).cast("double")))
-    known = stored(known.select("q", "c", (F.col("part") + rest("least")).alias("at_least"), (F.col("part") + rest("cutoffs")).alias("at_most")), "entries")
-    needed = _ranked(known, most, F.desc("at_least")).groupBy("q").agg(F.when(F.count("*") == most, F.min("at_least")).otherwise(float("-inf")).alias("needed"))
-    open_ = known.join(needed, "q").where("at_most >= needed").select("q", "c")
-
-    full = open_.join(unique.withColumnRenamed("v", "q_v"), "q").join(candidates, "c")
-    score = F.aggregate(F.zip_with("q_v", "v", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, b: a + b)
-    best = _ranked(full.select("q", "c", "ids", score.alias("score")), most, F.desc("score"), "c")
+    kth = F.when(F.count("*") == most, F.min("score")).otherwise(float("-inf")).cast("double")
+    reached = _ranked(scored(listed), most, F.desc("score")).groupBy("q").agg(kth.alias("reached"))
+    bounded = stored(unique.join(reached, "q"), "cutoffs")
+
+    entries = meet(bounded, "reached").mapInArrow(_above_cutoff, schema)
+    known = entries.groupBy("q", "c").agg(F.sum("part").alias("part"), F.count("*").alias("n")).join(bounded.select("q", "reached"), "q")
+    at_most = F.col("part") + F.when(F.col("n") < SLICES, (SLICES - F.col("n")) * F.col("reached") / SLICES).otherwise(0.0)
+    best = _ranked(scored(known.where(at_most >= F.col("reached")).select("q", "c")), most, F.desc("score"), "c")
     found = asked.select(F.col("vec_id").alias("query_id"), "q").join(best, "q").select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
