@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import snapshot_name, ts_lit
 from quayside.operators import access, clean, history, reports
 from quayside.operators.merge import action_counts, always, checked_upsert, newer_version, upsert
-from quayside.plans.pipeline import MART_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
+from quayside.plans import upkeep
+from quayside.plans.pipeline import MART_TABLE, ROLES_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
 from quayside.plans.replay import Replay
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.session import configure, fresh_workspace
@@ -35,6 +36,8 @@ EMAIL_PLACEHOLDER = "unknown@example.invalid"
 # Role used by the single-role mart read, and the one used for the as-of read.
 ROLE = "EUROPE"
 ROLE_AS_OF = "ASIA"
+# The sales delivery that is taken out of the warehouse.
+BAD_DELIVERY = "sales_export_20251208_n000.csv"
 # A role with no map entry, read through the secure view.
 UNMAPPED_ROLE = "ANALYST"
 TOP_K = 10
@@ -635,3 +638,48 @@ def recent_operations(spark: SparkSession, d: str) -> DataFrame:
     commits = wh.store.commits().where(F.col("operation") != "expire")
     order = [F.col("commit_time").desc(), F.col("table_name").asc(), F.col("operation").asc()]
     return reports.top_k(commits.select("table_name", "commit_time", "operation", "rows_written"), order, TOP_K)
+
+
+# -- upkeep ------------------------------------------------------------------
+def back_out_delivery(spark: SparkSession, d: str) -> DataFrame:
+    """Mart rows that change once a bad sales delivery is taken out and all is rebuilt."""
+    configure(spark)
+    raw_s, raw_c = _raw(spark, d)
+    wh = Warehouse(spark, fresh_workspace(spark, "backed-out"))
+    remaining = f"{fresh_workspace(spark, 'remaining')}/raw_sales"
+    raw_s.where(F.col("file_name") != BAD_DELIVERY).write.parquet(remaining)
+    wh.adopt(spark.read.schema(SALES.raw_schema).parquet(remaining), raw_c).rebuild()
+    return upkeep.mart_differences(Replay(raw_s, raw_c).mart(), wh.mart())
+
+
+def set_up_warehouse(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of every table before and after a warehouse in use is set up anew."""
+    wh = _rebuilt(spark, d, "set-up")
+    wh.store.attach_base(ROLES_TABLE, read_table(spark, d, ROLES_TABLE))
+    return wh.set_up(NEXT_LOAD)
+
+
+def backfill_full_price_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Sales without a discount, which cleaning leaves out, added to sales_clean."""
+    return upkeep.insert_full_price_sales(_rebuilt(spark, d, "backfill"), read_table(spark, d, "raw_sales"), NEXT_LOAD)
+
+
+def merge_run_statistics(spark: SparkSession, d: str) -> DataFrame:
+    """What each weekly run's merges inserted, updated and kept, as stored with the runs."""
+    return upkeep.record_statistics(_rebuilt(spark, d, "statistics"))
+
+
+def stage_listing_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every copy that the weekly stage runs staged, and which run's copy it replaced."""
+    configure(spark)
+    return upkeep.stage_snapshots(read_table(spark, d, "landing_snapshots"), f"{fresh_workspace(spark, 'stage')}/stage")
+
+
+def reconcile_load_log(spark: SparkSession, d: str) -> DataFrame:
+    """Files that the load log and the raw tables disagree on, among all files."""
+    return upkeep.reconcile_loads([*_raw(spark, d)], read_table(spark, d, "file_load_log"))
+
+
+def repair_mart_regions(spark: SparkSession, d: str) -> DataFrame:
+    """Mart regions that were mis-typed and now equal one that roles may see."""
+    return upkeep.repair_regions(_rebuilt(spark, d, "repair"), read_table(spark, d, ROLES_TABLE), NEXT_LOAD)

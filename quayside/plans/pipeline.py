@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.columns import ts_lit
-from quayside.operators import history
+from quayside.operators import access, history
 from quayside.operators.clean import clean_customers, clean_sales
 from quayside.operators.merge import action_counts, always, newer_version, upsert
 from quayside.schemas import (
     CUSTOMERS,
+    DEFAULTS,
     FILE_LOAD_LOG,
     MART,
     MART_COLUMNS,
     RETENTION_DAYS,
+    ROLE_REGION_MAP,
+    ROLE_REGIONS,
     SALES,
     Entity,
 )
@@ -39,6 +42,7 @@ from quayside.sources.store import Store
 MART_TABLE = "sales_customers_mart"
 LOG_TABLE = "file_load_log"
 RUNS_TABLE = "load_runs"
+ROLES_TABLE = "role_region_map"
 
 LOAD_RUNS = T.StructType(
     [
@@ -68,6 +72,14 @@ CHANGE_SCHEMAS = {
     MART_TABLE: _change_schema(MART.fields),
 }
 
+TABLES = {
+    SALES.raw_table: SALES.raw_schema,
+    CUSTOMERS.raw_table: CUSTOMERS.raw_schema,
+    **CHANGE_SCHEMAS,
+    LOG_TABLE: FILE_LOAD_LOG,
+    ROLES_TABLE: ROLE_REGION_MAP,
+}
+
 
 def _clean(raw: DataFrame, entity: Entity) -> DataFrame:
     return clean_sales(raw) if entity is SALES else clean_customers(raw)
@@ -91,7 +103,44 @@ class Warehouse:
                 self.store.attach_base(table, df)
         return self
 
+    def set_up(self, now: _dt.datetime) -> DataFrame:
+        """Start over: empty all tables but the load log, and seed the role map.
+
+        Also defines the secure view over the mart. Returns each table's rows
+        before and after.
+        """
+        before = {table: self.current(table).count() for table in TABLES}
+        for table, schema in TABLES.items():
+            if table != LOG_TABLE:
+                self.store.bases.pop(table, None)
+                self.store.expire_before(table, self.store.next_time(table, now), self.spark.createDataFrame([], schema))
+        self.insert(ROLES_TABLE, self.spark.createDataFrame(ROLE_REGIONS, ROLE_REGION_MAP), now)
+        access.create_secure_view(self.spark, self.mart(), self.current(ROLES_TABLE))
+        rows = [(table, n, self.current(table).count()) for table, n in before.items()]
+        return self.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+    def insert(self, table: str, rows: DataFrame, now: _dt.datetime, action: str = "insert") -> DataFrame:
+        """Append ``rows`` to a table and return them as stored.
+
+        Columns that ``rows`` lacks take their declared default, or null; an
+        explicit null stays.
+        """
+        now = self.store.next_time(table, now)
+        if table in CHANGE_SCHEMAS:
+            rows = rows.withColumns({"commit_time": ts_lit(now), "action": F.lit(action)})
+        defaults = DEFAULTS.get(table, {})
+        columns = [(F.col(f.name) if f.name in rows.columns else F.expr(defaults.get(f.name, "null"))).cast(f.dataType).alias(f.name) for f in TABLES[table]]
+        got = self.store.write_commit(table, rows.select(*columns), now, action)
+        return self.store.read_commit(table, TABLES[table], now, got["attempt"])
+
     # -- reads -----------------------------------------------------------
+    def current(self, table: str) -> DataFrame:
+        """The present rows of any table."""
+        clean = {e.clean_table: e for e in (SALES, CUSTOMERS)}
+        if table in clean:
+            return self.clean_table(clean[table])
+        return self.mart() if table == MART_TABLE else self.store.read(table, TABLES[table])
+
     def raw(self, entity: Entity, as_of: _dt.datetime | None = None) -> DataFrame:
         return self.store.read(entity.raw_table, entity.raw_schema, as_of)
 

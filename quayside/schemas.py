@@ -147,6 +147,12 @@ CUSTOMERS = Entity(
 
 ENTITIES = {SALES.raw_table: SALES, CUSTOMERS.raw_table: CUSTOMERS}
 
+# Regions that each role may see in a new warehouse.
+ROLE_REGIONS = (("ASIA", "Asia"), ("NORTH AMERICA", "North America"), ("EUROPE", "Europe"))
+
+# SQL of the values that columns take in rows written without them.
+DEFAULTS = {"sales_clean": {"discount_applied": "0"}, "file_load_log": {"load_time": "localtimestamp()"}}
+
 # The role that bypasses the region row policy and sees every mart row.
 ADMIN_ROLE = "ACCOUNTADMIN"
 
