@@ -33,9 +33,13 @@ def upsert(
     key: str,
     guard: Guard,
     columns: tuple[str, ...] | None = None,
+    changed: bool = False,
 ) -> DataFrame:
     """The merged table with an ``action`` column per key.
 
+    With ``changed``, a column of that name tells whether the row differs from
+    the stored one.
+
     One full outer equi-join on ``key``; each side is packed into a struct so
     the chosen row is taken whole. Spark plans it as a sort-merge join with
     both sides hash-partitioned on ``key``.
@@ -51,7 +55,8 @@ def upsert(
         .otherwise(F.lit("keep"))
     )
     chosen = F.when(F.col("action") == "keep", F.col("t")).otherwise(F.col("s"))
-    return joined.withColumn("action", action).select(*[chosen[c].alias(c) for c in cols], "action")
+    differs = [(~chosen.eqNullSafe(F.col("t"))).alias("changed")] if changed else []
+    return joined.withColumn("action", action).select(*[chosen[c].alias(c) for c in cols], "action", *differs)
 
 
 def checked_upsert(

@@ -554,15 +554,12 @@ def rejected_file_report(spark: SparkSession, d: str) -> DataFrame:
     return landing.rejected_lines(_pending(spark, d))
 
 
-def _accepted(spark, d):
-    pending = _pending(spark, d)
-    ok = landing.validate(pending).where("accepted").select("file_name")
-    return pending.join(ok, "file_name", "left_semi")
-
-
 def _load(spark: SparkSession, d: str, entity) -> DataFrame:
     wh = _warehouse(spark, d, "load")
-    rows = landing.delivered_rows(_accepted(spark, d), entity.raw_table, ts_lit(NEXT_LOAD))
+    pending = _pending(spark, d)
+    parsed = landing.parse_once(pending)
+    accepted = landing.validate(pending, parsed).where("accepted")
+    rows = landing.delivered_rows(parsed, accepted, entity.raw_table, ts_lit(NEXT_LOAD))
     got = wh.store.write_commit(entity.raw_table, rows, NEXT_LOAD, "append")
     return wh.store.read_commit(entity.raw_table, entity.raw_schema, NEXT_LOAD, got["attempt"])
 
@@ -626,10 +623,7 @@ def etl_weekly_run(spark: SparkSession, d: str) -> DataFrame:
     """The next weekly run on top of the rebuilt state: load, merge both tables, upsert the mart."""
     wh = _rebuilt(spark, d, "weekly")
     wh.ingest(_landing(spark, d), NEXT_LOAD)
-    merged = wh.run(NEXT_LOAD)
-    path = f"{wh.root}/weekly_run_result"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return wh.run(NEXT_LOAD)
 
 
 def recent_operations(spark: SparkSession, d: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from quayside.functions.columns import ts_lit
 from quayside.operators import access, history
 from quayside.operators.clean import clean_customers, clean_sales
-from quayside.operators.merge import action_counts, always, newer_version, upsert
+from quayside.operators.merge import ACTIONS, action_counts, always, newer_version, upsert
 from quayside.schemas import (
     CUSTOMERS,
     DEFAULTS,
@@ -43,6 +43,7 @@ MART_TABLE = "sales_customers_mart"
 LOG_TABLE = "file_load_log"
 RUNS_TABLE = "load_runs"
 ROLES_TABLE = "role_region_map"
+STATISTICS_TABLE = "merge_statistics"
 
 LOAD_RUNS = T.StructType(
     [
@@ -55,6 +56,11 @@ LOAD_RUNS = T.StructType(
     ]
 )
 
+STATISTICS = T.StructType(
+    [T.StructField("run_time", T.TimestampNTZType()), T.StructField("merge_name", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("rows_inserted", "rows_updated", "rows_kept", "total_count")]
+)
+
 
 class HistoryUnavailable(RuntimeError):
     """A point-in-time read asked for a time outside the kept history."""
@@ -208,12 +214,13 @@ class Warehouse:
                 if op == operation:
                     return self._load_outcome(load_time, operation)
         routed = landing.route(landing.discover(listing, folder))
-        pending = landing.skip_loaded(routed, self.load_log())
-        checked = landing.validate(pending)
-        accepted = pending.join(checked.where("accepted").select("file_name", "data_lines"), "file_name", "left_semi")
+        pending = landing.skip_loaded(routed, self.load_log()).select("file_name", "target", "checksum").checkpoint()
+        parsed = landing.parse_once(routed.join(pending, "file_name", "left_semi"))
+        checked = landing.validate(pending, parsed).checkpoint()
+        accepted = pending.join(checked.where("accepted"), "file_name", "left_semi")
         entries = []
         for entity in (SALES, CUSTOMERS):
-            rows = landing.delivered_rows(accepted, entity.raw_table, t)
+            rows = landing.delivered_rows(parsed, accepted, entity.raw_table, t)
             entries.append(self.store.write_commit(entity.raw_table, rows, load_time, operation, record=False)["entry"])
         entries.append(self.store.write_commit(LOG_TABLE, landing.log_rows(accepted, t), load_time, operation, record=False)["entry"])
         outcome = (
@@ -282,26 +289,27 @@ class Warehouse:
         """
         run_time = self.store.next_time(MART_TABLE, run_time)
         source = history.join_sales_customers(self.clean_table(SALES), self.clean_table(CUSTOMERS))
-        target = self.mart()
-        merged = upsert(target, source, "sale_id", always, MART_COLUMNS)
-        stored = target.select(F.col("sale_id").alias("_k"), F.struct(*MART_COLUMNS[1:]).alias("_old"))
-        changed = (
-            merged.where(F.col("action") != "keep")
-            .join(stored, merged["sale_id"] == stored["_k"], "left")
-            .where(F.col("_old").isNull() | ~F.struct(*MART_COLUMNS[1:]).eqNullSafe(F.col("_old")))
-            .select(ts_lit(run_time).alias("commit_time"), "action", *MART_COLUMNS)
-        )
+        merged = upsert(self.mart(), source, "sale_id", always, MART_COLUMNS, changed=True).checkpoint()
+        changed = merged.where("changed").select(ts_lit(run_time).alias("commit_time"), "action", *MART_COLUMNS)
         self.store.write_commit(MART_TABLE, changed, run_time, "merge")
-        return merged
+        return merged.drop("changed")
 
     def run(self, run_time: _dt.datetime, loaded_upto: _dt.datetime | None = None) -> DataFrame:
         """One weekly merge run: sales, then customers, then the mart.
 
-        Returns the mart after the run with this run's action per sale.
+        Returns the mart after the run with this run's action per sale. What
+        each merge did is kept in ``statistics``.
         """
-        self.merge_entity(SALES, run_time, loaded_upto)
-        self.merge_entity(CUSTOMERS, run_time, loaded_upto)
-        return self.merge_mart(run_time)
+        counts = {e.clean_table: self.merge_entity(e, run_time, loaded_upto) for e in (SALES, CUSTOMERS)}
+        mart = self.merge_mart(run_time)
+        counts[MART_TABLE] = {r.action: r["count"] for r in mart.groupBy("action").count().collect()}
+        rows = [(run_time, name, *(c.get(a, 0) for a in ACTIONS), sum(c.values())) for name, c in counts.items()]
+        self.store.write_commit(STATISTICS_TABLE, self.spark.createDataFrame(rows, STATISTICS), self.store.next_time(STATISTICS_TABLE, run_time), "statistics")
+        return mart
+
+    def statistics(self) -> DataFrame:
+        """Rows that each merge of each run inserted, updated and kept, and their total."""
+        return self.store.read(STATISTICS_TABLE, STATISTICS)
 
     def rebuild(self) -> None:
         """Rebuild the clean tables and the mart as the weekly runs left them.

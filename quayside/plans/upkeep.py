@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import FAR_FUTURE, base_name, checksum, ts_lit
 from quayside.operators.clean import clamp_negative, first_broken_rule, latest_per_key
-from quayside.plans.pipeline import MART_TABLE, Warehouse
+from quayside.plans.pipeline import MART_TABLE, STATISTICS_TABLE, Warehouse
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.sources.landing import discover
 from quayside.sources.stage import write_stage
 
-STATISTICS_TABLE = "merge_statistics"
-STATISTICS = "run_time timestamp_ntz, merge_name string, rows_inserted bigint, rows_updated bigint, rows_kept bigint, total_count bigint"
-
 
 def reconcile_loads(raw_tables: list[DataFrame], load_log: DataFrame) -> DataFrame:
     """Per file name, how often it was logged and how often raw tables hold it."""
@@ -68,7 +65,7 @@ def record_statistics(wh: Warehouse) -> DataFrame:
     kept = (F.col("total_count") - F.col("rows_inserted") - F.col("rows_updated")).alias("rows_kept")
     rows = totals.select("run_time", "merge_name", "rows_inserted", "rows_updated", kept, "total_count")
     wh.store.write_commits(STATISTICS_TABLE, rows, "run_time", "statistics", runs)
-    return wh.store.read(STATISTICS_TABLE, wh.spark.createDataFrame([], STATISTICS).schema)
+    return wh.statistics()
 
 
 def mart_differences(before: DataFrame, after: DataFrame) -> DataFrame:

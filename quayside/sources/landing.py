@@ -153,14 +153,20 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     return out
 
 
-def validate(files: DataFrame) -> DataFrame:
+def parse_once(files: DataFrame) -> dict[str, DataFrame]:
+    """The typed lines of all files by target, kept in the shared folder."""
+    return {target: parse_lines(files, target).checkpoint() for target in ENTITIES}
+
+
+def validate(files: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per file: data_lines, bad_lines and accepted (no bad line).
 
-    Header-only files are accepted with zero lines.
+    Header-only files are accepted with zero lines. ``parsed`` are the files'
+    lines, if they have been parsed before.
     """
     checked = None
     for target in ENTITIES:
-        part = parse_lines(files, target).select("file_name", "line_ok")
+        part = (parsed[target] if parsed else parse_lines(files, target)).select("file_name", "line_ok")
         checked = part if checked is None else checked.unionByName(part)
     per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -176,11 +182,11 @@ def validate(files: DataFrame) -> DataFrame:
     )
 
 
-def delivered_rows(accepted: DataFrame, target: str, load_time: Column) -> DataFrame:
+def delivered_rows(parsed: dict[str, DataFrame], accepted: DataFrame, target: str, load_time: Column) -> DataFrame:
     """Raw-table rows for the accepted files of ``target``, stamped for the load."""
     entity = ENTITIES[target]
-    parsed = parse_lines(accepted, target)
-    return parsed.select(*entity.columns, "file_name", load_time.alias("load_time"))
+    rows = parsed[target].join(accepted.select("file_name"), "file_name", "left_semi")
+    return rows.select(*entity.columns, "file_name", load_time.alias("load_time"))
 
 
 def log_rows(loaded: DataFrame, load_time: Column) -> DataFrame:
