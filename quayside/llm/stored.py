@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import fresh_workspace
 
+#: Deletes the shuffle files of a statement as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows of ``df`` as a Parquet table in the cluster's shared folder.
 
     Cuts the lineage: a lost executor costs a reread of files, not the steps
-    before. Only the columns that later steps use are read back.
+    before. Nothing reads the shuffle files of the write again, so Spark frees
+    them at once. Only the columns that later steps use are read back.
     """
     spark: SparkSession = df.sparkSession
     path = fresh_workspace(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
