@@ -5,31 +5,41 @@ pair was seen at least ``LEAST`` times in training; otherwise it is
 weight(h) * P(w), where the weight makes the probabilities after h sum to one.
 P(w) in turn is discounted, and one unknown word gets what that leaves.
 
-Counts and weights are stored as tables keyed by 64-bit word hashes and joined
-to the documents' words; no part of them has to fit on one machine. As every
-word but the last is also a history, the recursion for a text is summed as
+Counts and weights are stored as tables keyed by 64-bit hashes; no table has to
+fit on one machine. As every word but the last is also a history, the recursion
+for a text is summed as
 
     sum of log P(w) + log weight(h)  over all tokens, plus
     log P(w | h) - log P(w) - log weight(h)  over the tokens whose pair is stored.
+
+The most frequent words and pairs, a bounded number that makes up most of any
+text, are sent to every task and looked up there. All others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.stored import stored
-from quayside.llm.words import hash_words, text_slices
+from quayside.llm.words import hash_words, mix, text_slices
 
 START, END = np.uint64(1), np.uint64(2)
 #: Pairs seen less often are left to the backoff.
 LEAST = 2
 #: Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
+#: Most words, and most pairs, that every task holds in memory.
+FREQUENT = 1 << 19
+#: What is summed over the tokens of a text.
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
+_PAIR = np.uint64(0xD1342543DE82EF95)
 
 
 def _tokens(texts: list[bytes | None]) -> Iterator[np.ndarray]:
@@ -43,30 +53,105 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows of ``keys`` and how often each occurs."""
     order = np.lexsort(keys.T)
     ordered = keys[order]
-    new = np.flatnonzero(np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)]))
+    new = np.flatnonzero(np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])[: len(keys)])
     return ordered[new], np.diff(np.append(new, len(keys)))
 
 
-def _grams(width: int, by_document: bool):
-    """Distinct words (width 1) or pairs (width 2) with their number, per document or per slice."""
+def _counted(width: int):
+    """Distinct words (width 1) or pairs (width 2) of each slice of texts, with their number."""
     names = ["h", "w"][-width:]
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for _, texts in text_slices(batch, "text"):
                 tokens = [*_tokens(texts)]
-                rows = np.repeat(part.column("row").to_numpy(), [len(t) - 1 for t in tokens])
-                columns = [np.concatenate([t[1:] for t in tokens])]
-                if width == 2:
-                    columns.insert(0, np.concatenate([t[:-1] for t in tokens]))
-                if by_document:
-                    columns.append(rows.astype(np.uint64))
+                columns = [np.concatenate([t[k : len(t) - 1 + k] for t in tokens]) for k in range(2 - width, 2)]
                 found, n = _distinct(np.column_stack(columns))
                 arrays = [pa.array(c.view(np.int64)) for c in np.ascontiguousarray(found.T)]
-                yield pa.record_batch([*arrays, pa.array(n, pa.int64())], names=[*names, *["row"] * by_document, "n"])
+                yield pa.record_batch([*arrays, pa.array(n, pa.int64())], names=[*names, "n"])
+
+    return lambda docs: docs.select("text").mapInArrow(counted, ", ".join(f"{c} long" for c in [*names, "n"]))
+
+
+def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the words ``h`` and ``w`` by the key of their pair."""
+    for batch in batches:
+        h, w = (batch.column(c).to_numpy().view(np.uint64) for c in "hw")
+        yield pa.record_batch([pa.array(_pair_key(h, w).view(np.int64)), *batch.columns[2:]], names=["key", *batch.schema.names[2:]])
+
+
+def _pair_key(h: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return mix(h * _PAIR + w)
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """The most frequent keys of a table, in order, with their values."""
+
+    keys: np.ndarray
+    values: np.ndarray  # (keys, columns)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``keys`` are held, and the place of each of those."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        held = self.keys[at] == keys
+        return held, at[held]
+
+
+def _frequent(table: DataFrame, columns: list[str], most: int) -> Frequent:
+    """At most ``most`` rows of ``table(key, c, ...)``: all above some count.
+
+    The count is found from the number of keys in each eighth of a doubling.
+    """
+    size = F.floor(F.log2("c") * 8)
+    above, least = 0, float("inf")
+    for r in sorted(table.groupBy(size.alias("size")).agg(F.count("*").alias("keys")).collect(), reverse=True):
+        above += r["keys"]
+        if above > most:
+            break
+        least = r["size"]
+    rows = table.where(size >= least).select("key", *columns).toArrow().sort_by("key")
+    return Frequent(rows["key"].to_numpy(), np.column_stack([rows[c].to_numpy() for c in columns]).astype(float))
 
-    schema = ", ".join(f"{c} long" for c in [*names, *["row"] * by_document, "n"])
-    return lambda docs: docs.select("row", "text").mapInArrow(grams, schema)
+
+def _sums(words: Broadcast, pairs: Broadcast):
+    """Per document the number of tokens and what the frequent words and pairs add."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_slices(batch, "text"):
+                tokens = [*_tokens(texts)]
+                counts = np.array([len(t) - 1 for t in tokens])
+                owner = np.repeat(np.arange(len(texts)), counts)
+                add = lambda held, values: np.bincount(owner[held], values, len(texts)).astype(float)
+                h, w = (np.concatenate([t[k : len(t) - 1 + k] for t in tokens]) for k in (0, 1))
+                held, at = words.value.find(w.view(np.int64))
+                base, score = (add(held, words.value.values[at, k]) for k in (0, 1))
+                known = np.bincount(owner[held], minlength=len(texts))
+                held, at = pairs.value.find(_pair_key(h, w).view(np.int64))
+                score += add(held, pairs.value.values[at, 0])
+                yield pa.record_batch([part.column("row"), *map(pa.array, (counts, known, base, score))], names=["row", *SUMS])
+
+    return sums
+
+
+def _others(frequent: Broadcast, width: int):
+    """(key, row, n): the words or pairs of each document that are not frequent."""
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_slices(batch, "text"):
+                tokens = [*_tokens(texts)]
+                rows = np.repeat(part.column("row").to_numpy(), [len(t) - 1 for t in tokens])
+                h, w = (np.concatenate([t[k : len(t) - 1 + k] for t in tokens]) for k in (0, 1))
+                keys = (w if width == 1 else _pair_key(h, w)).view(np.int64)
+                rare = ~frequent.value.find(keys)[0]
+                found, n = _distinct(np.column_stack([keys[rare], rows[rare]]))
+                yield pa.record_batch([*map(pa.array, np.ascontiguousarray(found.T)), pa.array(n, pa.int64())], names=["key", "row", "n"])
+
+    return others
 
 
 def _kept_share(counts: DataFrame) -> Column:
@@ -83,7 +168,7 @@ def _kept_share(counts: DataFrame) -> Column:
     return kept
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text, ...)``.
 
     The model learns from the rows where ``training`` holds. A token is a word
@@ -92,39 +177,52 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     training), train_tokens, base_score (of single words with half a count added
     to each) and score. Without training rows every token is the unknown word,
     of probability one. ``docs`` must give its rows in the same order in each
-    read, as files do. Other columns are ignored.
+    read, as files do. Up to ``frequent`` words and pairs are held by every task,
+    which changes no result. Other columns are ignored.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
-    words = stored(_grams(1, False)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
+    words = stored(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
     total, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     # Half a count is set aside, so that an unknown word is always possible.
     p = _kept_share(words) * F.col("c") / (total + 0.5)
     words = stored(words.withColumn("p", p), "word-shares")
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
-    pairs = _grams(2, False)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c")).where(F.col("c") >= LEAST)
+    pairs = _counted(2)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c")).where(F.col("c") >= LEAST)
     pairs = stored(pairs, "pair-counts")
     starts = words.where(F.col("w") == int(END)).select(F.lit(int(START)).cast("long").alias("h"), F.col("c").alias("h_c"))
     histories = words.select(F.col("w").alias("h"), F.col("c").alias("h_c")).unionByName(starts)
     shares = pairs.withColumn("kept", _kept_share(pairs)).join(histories, "h").join(words.select("w", "p"), "w")
-    shares = stored(shares.select("h", "w", "p", (F.col("kept") * F.col("c") / F.col("h_c")).alias("p_after")), "pair-shares")
+    shares = stored(shares.select("h", "w", "c", "p", (F.col("kept") * F.col("c") / F.col("h_c")).alias("p_after")), "pair-shares")
     # A history whose pairs were all stored with full counts would leave nothing.
     left = F.greatest(1 - F.sum("p_after"), F.lit(1e-9)) / F.greatest(1 - F.sum("p"), F.lit(1e-9))
     weights = stored(shares.groupBy("h").agg(F.log10(left).alias("weight")), "backoff-weights")
-    gains = shares.join(weights, "h").select("h", "w", (F.log10("p_after") - F.log10("p") - F.col("weight")).alias("gain"))
-
-    model = words.join(weights, words.w == weights.h, "left").select("w", "c", F.log10("p").alias("log_p"), F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    each = _grams(1, True)(docs).join(model, "w", "left")
-    known = F.coalesce("c", F.lit(0))
-    single = each.select(
+    gain = F.log10("p_after") - F.log10("p") - F.col("weight")
+    gains = shares.join(weights, "h").select("h", "w", "c", gain.alias("gain"))
+    gains = stored(gains.mapInArrow(_pair_keys, "key long, c long, gain double"), "pair-gains")
+    weight = F.coalesce("weight", F.lit(0.0))
+    base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (types + 1)))
+    model = words.join(weights, words.w == weights.h, "left")
+    model = stored(model.select(F.col("w").alias("key"), "c", base(F.col("c")).alias("base"), (F.log10("p") + weight).alias("single")), "word-model")
+
+    send = spark.sparkContext.broadcast
+    top_words, top_pairs = send(_frequent(model, ["base", "single"], frequent)), send(_frequent(gains, ["gain"], frequent))
+    texts = docs.select("row", "text")
+    zero = F.lit(0).cast("long")
+    parts = texts.mapInArrow(_sums(top_words, top_pairs), "row long, n_tokens long, n_known long, base_score double, score double")
+    word = texts.mapInArrow(_others(top_words, 1), "key long, row long, n long").join(model, "key", "left")
+    word = word.select(
         "row",
-        F.col("n").alias("n_tokens"),
-        F.when(known > 0, F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.log10((known + 0.5) / (total + 0.5 * (types + 1)))).alias("base_score"),
-        (F.col("n") * (F.coalesce("log_p", F.lit(float(np.log10(unknown)))) + F.coalesce("weight", F.lit(0.0)))).alias("score"),
+        zero.alias("n_tokens"),
+        F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"),
+        (F.col("n") * F.coalesce("base", base(F.lit(0)))).alias("base_score"),
+        (F.col("n") * F.coalesce("single", F.lit(float(np.log10(unknown))))).alias("score"),
     )
-    paired = _grams(2, True)(docs).join(gains, ["h", "w"]).select("row", *(F.lit(0).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"))), (F.col("n") * F.col("gain")).alias("score"))
-    sums = single.unionByName(paired).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    pair = texts.mapInArrow(_others(top_pairs, 2), "key long, row long, n long").join(gains, "key")
+    pair = pair.select("row", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base_score"), (F.col("n") * F.col("gain")).alias("score"))
+    added = [stored(df.groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS)), "score-parts") for df in (word, pair)]
+    sums = parts.unionByName(added[0]).unionByName(added[1]).groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS))
     first = weights.where(F.col("h") == int(START)).first()
     started = F.col("score") + (first.weight if first else 0.0)
     return docs.select("row", "doc_id", "training").join(sums, "row").select("doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", started.alias("score"))

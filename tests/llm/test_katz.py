@@ -54,11 +54,12 @@ def test_scores_match_the_recursion(spark, odd_docs):
     for docs in (table, odd_docs):
         rows = docs.select("doc_id", "text").collect()
         plain = Plain([r.text for r in rows if r.doc_id is not None and r.doc_id % 3])
-        got = score_texts(docs, F.col("doc_id") % 3 > 0).drop("training").collect()
         want = [(r.doc_id, *plain.score(r.text)) for r in rows]
         order = lambda r: (str(r[0]), r[1], r[5])
-        for a, b in zip(sorted(map(tuple, got), key=order), sorted(want, key=order), strict=True):
-            assert a[0] == b[0] and a[1:] == pytest.approx(b[1:], rel=1e-6)
+        for frequent in (0, 50, 1 << 19):
+            got = score_texts(docs, F.col("doc_id") % 3 > 0, frequent).drop("training").collect()
+            for a, b in zip(sorted(map(tuple, got), key=order), sorted(want, key=order), strict=True):
+                assert a[0] == b[0] and a[1:] == pytest.approx(b[1:], rel=1e-6)
 
 
 def test_probabilities_after_a_word_sum_to_one():
