@@ -3,7 +3,8 @@
 Every stage takes (spark, docs, sf_dir), works on all documents that the stage
 before kept, and returns documents again; the last returns token digests. Each
 result is written as Parquet and read back, so a lost executor costs no earlier
-stage.
+stage. Documents carry the number of their row from the first stage up to the
+mix, since ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -18,34 +19,39 @@ ROW = "corpus_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The stored documents with a number each, the same in every read of their files."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """The documents with a stored number each.
+
+    A number made while reading would depend on how Spark packs the files into
+    partitions, which changes with the executors at hand.
+    """
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels of ``sf_dir``, accepts."""
-    return jobs.accepted_documents(spark, docs, sf_dir)
+    # The rows are numbered as this result is written; later stages read the stored numbers.
+    return jobs.accepted_documents(spark, docs, sf_dir).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest doc_id."""
     rows = _numbered(docs)
     kept = exact.exact_duplicates(rows, ROW).where("kept").select(F.col("row").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    return rows.join(kept, ROW, "left_semi").select(*rows.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     rows = _numbered(docs)
     kept = minhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    return rows.join(kept, ROW, "left_semi").select(*rows.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     rows = _numbered(docs)
     copies = mixing.mix_sources(rows, ROW).where("copies > 0").select(F.col("row").alias(ROW), F.sequence(F.lit(1), F.col("copies")).alias("copy_numbers"))
-    return rows.join(copies, ROW).withColumn("copy_number", F.explode("copy_numbers")).select(*docs.columns)
+    return rows.join(copies, ROW).withColumn("copy_number", F.explode("copy_numbers")).drop(ROW, "copy_numbers", "copy_number")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

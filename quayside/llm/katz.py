@@ -176,12 +176,13 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     row per input row: doc_id, training, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (of single words with half a count added
     to each) and score. Without training rows every token is the unknown word,
-    of probability one. ``docs`` must give its rows in the same order in each
-    read, as files do. Up to ``frequent`` words and pairs are held by every task,
+    of probability one. Up to ``frequent`` words and pairs are held by every task,
     which changes no result. Other columns are ignored.
     """
     spark = docs.sparkSession
+    # The texts are read several times; a number made in each read could differ.
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
+    docs = stored(docs, "numbered-texts")
     words = stored(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
     total, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     # Half a count is set aside, so that an unknown word is always possible.

@@ -1,4 +1,5 @@
 import math
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,3 +72,19 @@ def test_probabilities_after_a_word_sum_to_one():
 def test_scores_without_training_rows(spark, odd_docs):
     assert {r.score for r in score_texts(odd_docs, F.lit(False)).collect()} == {0.0}
     assert score_texts(odd_docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_stay_with_their_texts_when_files_are_packed_anew(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/docs"
+    for a, b in ((0, 50), (50, 53), (53, 90)):
+        spark.createDataFrame([(i, "word " * i) for i in range(a, b)], "doc_id long, text string").coalesce(1).write.mode("append").parquet(path)
+    packing = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(packing)
+    spark.conf.set(packing, "1k")
+    try:
+        scored = score_texts(spark.read.parquet(path), F.lit(True), 0)
+        spark.conf.set(packing, "1g")
+        got = {r.doc_id: (r.n_tokens, r.n_known) for r in scored.collect()}
+    finally:
+        spark.conf.set(packing, before)
+    assert got == {i: (i + 1, i + 1) for i in range(90)}
