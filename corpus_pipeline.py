@@ -16,6 +16,8 @@ from quayside.llm import bpe, exact, jobs, minhash, mixing
 from quayside.llm.stored import stored
 
 ROW = "corpus_row"
+#: Documents that share this part of their shingles are near copies.
+NEAR_PERCENT = 80
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     rows = _numbered(docs)
-    kept = minhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(ROW))
+    found = minhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), NEAR_PERCENT)
+    kept = found.where("kept").select(F.col("doc_id").alias(ROW))
     return rows.join(kept, ROW, "left_semi").select(*rows.columns)
 
 

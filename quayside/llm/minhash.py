@@ -3,14 +3,13 @@
 Each distinct set of five-word shingles gets a signature of ``COORDINATES``
 minima. A coordinate and its value form a key, and documents are posted under
 their keys. Two sets whose similarity is at least the threshold agree in at
-least ``MATCHES`` coordinates (they miss that bound with odds of about one in a
-million at a similarity of 0.85), so:
+least ``m`` coordinates, a number that follows from the threshold (they miss it
+with odds of at most ``MISSED``), so:
 
 * keys held by one document only are skipped, and so is every document left
-  with fewer than ``MATCHES`` shared keys;
-* of ``m`` shared keys, ordered from the rarest, only the first
-  ``m - MATCHES + 1`` need posting: two documents that agree in ``MATCHES`` keys
-  meet in these prefixes. Passages that many documents quote make common keys,
+  with fewer than ``m`` shared keys;
+* of ``n`` shared keys, ordered from the rarest, only the first ``n - m + 1``
+  need posting: two documents that agree in ``m`` keys meet in these prefixes. Passages that many documents quote make common keys,
   which come last and are rarely posted.
 
 Members of a posting list are first compared with its most central document,
@@ -22,6 +21,7 @@ links are confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,22 @@ from quayside.llm.words import hash_words, mix, powers, text_slices
 
 SHINGLE = 5
 COORDINATES = 64
-MATCHES = 40
+#: Highest odds that a pair at the threshold agrees in too few coordinates.
+MISSED = 5e-6
 BLOCK_SHINGLES = 200_000
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates two sets agree at least that share ``percent`` of their shingles."""
+    p, fewer = percent / 100, 0.0
+    for m in range(COORDINATES):
+        fewer += comb(COORDINATES, m) * p**m * (1 - p) ** (COORDINATES - m)
+        if fewer > MISSED:
+            return max(m, 1)
+    return COORDINATES
+
+
 def shingle_sets(texts: list[bytes | None], width: int = SHINGLE) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's ``width``-word shingles.
 
@@ -90,20 +101,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
+def _postings(nodes: DataFrame, matches: int) -> DataFrame:
     """(key, node, central): each node under the rarest of its shared keys."""
     keyed = nodes.select("node", F.posexplode("signature").alias("place", "value")).select("node", F.xxhash64("place", "value").alias("key"))
     held = keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = keyed.join(held, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"), F.sum("holders").alias("central"))
-    prefix = F.slice("keys", 1, F.size("keys") - MATCHES + 1)
-    return shared.where(F.size("keys") >= MATCHES).select("node", "central", F.explode(prefix).alias("k")).select("k.key", "node", "central")
+    prefix = F.slice("keys", 1, F.size("keys") - matches + 1)
+    return shared.where(F.size("keys") >= matches).select("node", "central", F.explode(prefix).alias("k")).select("k.key", "node", "central")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs(u, v)``, those alike in enough coordinates and in their full sets."""
     sides = [nodes.select(F.col("node").alias(c), F.col("signature").alias(f"{c}_signature")) for c in "uv"]
     agree = F.size(F.filter(F.zip_with("u_signature", "v_signature", lambda a, b: a == b), lambda same: same))
-    likely = stored(pairs.join(sides[0], "u").join(sides[1], "v").where(agree >= MATCHES).select("u", "v"), "candidates")
+    likely = stored(pairs.join(sides[0], "u").join(sides[1], "v").where(agree >= least_matches(percent)).select("u", "v"), "candidates")
     wanted = likely.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     sets = texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, shingles array<long>")
     sets = stored(sets, "shingles")
@@ -191,7 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     nodes = stored(sets.select("set_key", F.col("first.doc_id").alias("node"), "first.signature"), "nodes")
     texts = docs.withColumnRenamed("doc_id", "node")
-    postings = stored(_postings(nodes), "postings")
+    postings = stored(_postings(nodes, least_matches(percent)), "postings")
 
     central = postings.groupBy("key").agg(F.max(F.struct("central", F.negative("node").alias("node"))).alias("top")).select("key", F.negative("top.node").alias("v"))
     spokes = postings.join(central, "key").where("node <> v").select(F.col("node").alias("u"), "v").distinct()

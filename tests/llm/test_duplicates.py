@@ -7,7 +7,7 @@ import numpy as np
 
 from quayside.llm.components import connected_components
 from quayside.llm.exact import exact_duplicates
-from quayside.llm.minhash import near_duplicates
+from quayside.llm.minhash import least_matches, near_duplicates
 from quayside.llm.words import hash_words
 from tests.conftest import data_dir
 from tests.llm.conftest import BREAKS, words
@@ -107,3 +107,7 @@ def test_exact_duplicates_match_grouping(spark, odd_docs):
     copies = spark.range(3000).selectExpr("id + 10000 as doc_id", "if(id % 3 = 0, 'same  text', concat('text ', id % 700)) as text")
     for docs in (documents(spark, "odd"), odd_docs, copies, odd_docs.limit(0)):
         check_exact(docs.select("doc_id", "text").collect(), exact_duplicates(docs).collect())
+
+
+def test_needed_matches_follow_the_threshold():
+    assert [least_matches(p) for p in (1, 80, 85, 100)] == [1, 36, 40, 64]

@@ -28,3 +28,10 @@ def test_stages_keep_one_of_each_text_when_files_are_packed_anew(spark, repacked
     repack()
     got = [r.text for r in kept.collect()]
     assert len(got) == len({*got}) and {*got} == texts
+
+
+def test_near_copies_that_share_four_fifths_are_dropped(spark):
+    base = [f"w{k}" for k in range(204)]  # 200 shingles
+    texts = [base, base[:-20] + [f"a{k}" for k in range(20)], base[:-30] + [f"b{k}" for k in range(30)]]  # the first two share 180 of 220, the third shares 170 of 230
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
