@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Spellings that licence texts use for one another, after lower-casing.
 SPELLINGS = {"licence": "license", "organisation": "organization", "authorise": "authorize", "favour": "favor", "sub-license": "sublicense", "https": "http", "copyright owner": "copyright holder", "&": " and "}
+# Instructions for users of a licence follow this line; copies often leave them out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 COPYRIGHT_LINE = r"(?m)^\W*(?:all rights reserved\W*$|(?:copyright\b|©|\(c\))\W*(?:\(c\)|©|\d{4}|<|\[).*$)"
 
 
@@ -24,9 +26,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that ship with the library.
 
     In ``licenses.txt`` an entry is a line ``=== identifier`` and the text below it.
+    A text with instructions after its terms is also given without them.
     """
     entries = files("quayside.llm").joinpath("licenses.txt").read_text("utf-8").split("=== ")[1:]
-    return spark.createDataFrame([tuple(e.split("\n", 1)) for e in entries], "license string, text string")
+    known = [tuple(e.split("\n", 1)) for e in entries]
+    known += [(name, text.split(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in known if END_OF_TERMS in text]
+    return spark.createDataFrame(known, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,3 +1,7 @@
+from pathlib import Path
+
+import pytest
+
 from quayside.llm.licenses import known_licenses, scan_licenses
 
 
@@ -11,3 +15,17 @@ def test_whole_texts_and_notices(spark, odd_docs):
     assert got == {1: ("MIT", []), 2: ("MIT", []), 3: (None, []), 4: (None, ["CC-BY-4.0", "MIT"]), 5: (None, [])}
     assert scan_licenses(odd_docs, known).count() == odd_docs.count()
     assert scan_licenses(odd_docs, known.limit(0)).where("license is not null").count() == 0
+
+
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+LONG = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0"}
+LONG |= {"MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "CC0-1.0": "CC0-1.0", "Artistic": "Artistic-1.0-Perl"}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_whole_texts_of_long_licenses(spark):
+    texts = {name: (SYSTEM_TEXTS / file).read_text("utf-8") for file, name in LONG.items() if (SYSTEM_TEXTS / file).exists()}
+    docs = [(name, text) for name, text in texts.items()]
+    docs += [(name, texts[name].split("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS\n") for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    got = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"), known_licenses(spark)).collect()
+    assert len(got) == len(docs) and all(r.license == r.doc_id for r in got)
