@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.words import text_slices
 
-# Elements that hold no text for readers.
-HIDDEN = frozenset("script style head title noscript template svg math iframe object textarea select canvas audio video".split())
+# Elements that hold no text for readers. A page's head is not among them: its end
+# tag may be missing, and all elements in it that hold text are.
+HIDDEN = frozenset("script style title noscript template svg math iframe object textarea select canvas audio video".split())
 # Elements that stand within a line of text; every other element is a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr br".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
@@ -80,7 +81,7 @@ class _Reader(HTMLParser):
         self.in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
+        if self.hidden or tag == "head":
             return
         if tag in HIDDEN:
             self.hidden = tag
@@ -125,7 +126,9 @@ class _Reader(HTMLParser):
                     return self.leave(depth)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only these two can close themselves; in other tags the slash means nothing.
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -38,6 +38,21 @@ def test_article_of_a_page(model):
     assert main_text(read_page(html), model) == "\n".join(["A & B", " ".join(prose.split()), "Short one. More text", "First", "Second <x>"])
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><style>p{}</style>",
+        "<html><head><title>T</title></head><body><svg/>",
+        "<html><head><title>T</title></head><body><math />",
+        "<html><head><title>T</title></head><body><svg><title>S</title><path d=M0/></svg>",
+    ],
+)
+def test_text_after_an_open_head_or_a_closed_drawing(model, start):
+    prose = " ".join(["These are made-up words for a test, and they go on for a while."] * 3)
+    assert main_text(read_page(f"{start}<article><p>{prose}</p></article>"), model) == prose
+
+
 def test_tables_of_pages(spark, model):
     for scale in ("sf0.001", "odd"):
         pages = spark.read.parquet(f"{data_dir(scale)}/pages.parquet")
