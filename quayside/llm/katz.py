@@ -1,9 +1,9 @@
 """A word-pair language model with Katz backoff, counted over a whole corpus.
 
 P(w | h) is the discounted share of w among the words that followed h, if the
-pair was seen at least ``LEAST`` times in training; otherwise it is
-weight(h) * P(w), where the weight makes the probabilities after h sum to one.
-P(w) in turn is discounted, and one unknown word gets what that leaves.
+pair was seen in training; otherwise it is weight(h) * P(w), where the weight
+makes the probabilities after h sum to one. P(w) in turn is discounted, and one
+unknown word gets what that leaves.
 
 Counts and weights are stored as tables keyed by 64-bit hashes; no table has to
 fit on one machine. As every word but the last is also a history, the recursion
@@ -31,8 +31,6 @@ from quayside.llm.stored import stored
 from quayside.llm.words import hash_words, mix, text_slices
 
 START, END = np.uint64(1), np.uint64(2)
-#: Pairs seen less often are left to the backoff.
-LEAST = 2
 #: Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
 #: Most words, and most pairs, that every task holds in memory.
@@ -190,7 +188,7 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     words = stored(words.withColumn("p", p), "word-shares")
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
-    pairs = _counted(2)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c")).where(F.col("c") >= LEAST)
+    pairs = _counted(2)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c"))
     pairs = stored(pairs, "pair-counts")
     starts = words.where(F.col("w") == int(END)).select(F.lit(int(START)).cast("long").alias("h"), F.col("c").alias("h_c"))
     histories = words.select(F.col("w").alias("h"), F.col("c").alias("h_c")).unionByName(starts)

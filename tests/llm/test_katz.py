@@ -19,7 +19,6 @@ class Plain:
             tokens = [*words(t), None]
             self.one.update(tokens)
             self.two.update(zip([0, *tokens], tokens))
-        self.two = Counter({k: c for k, c in self.two.items() if c > 1})
         self.n = sum(self.one.values())
         one, two = self.kept(self.one), self.kept(self.two)
         self.p = {w: one(c) * c / (self.n + 0.5) for w, c in self.one.items()}
