@@ -11,7 +11,6 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,6 @@ from quayside.llm.words import hash_bytes, mix, text_slices
 
 # How texts are split for the rank files that this module reads.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space that a split at single spaces and line feeds would not respect.
-UNEVEN = regex.compile(r"^\s|\s$|\s\s|[^\S \n]")
 #: Most words that a worker remembers with their ids.
 REMEMBERED = 400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -86,7 +83,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.names = {rank: str(rank) for rank in ranks.values()}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[list[int], str, bytes]] = {}
         self.hash = PerfectHash([*ranks])
         self.slots: list[bytes] = [b""] * len(ranks)
         for token, slot in zip(ranks, self.hash.slots([*ranks]).tolist()):
@@ -120,21 +117,29 @@ class Codec:
         slots = self.hash.slots(data).tolist() if data else []
         return [[self.ranks[d]] if self.slots[s] == d else self.merged(d) for d, s in zip(data, slots)]
 
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text that no pre-token crosses. None spans a single space or line feed."""
+        if " ".join(text.split()) != text.replace("\n", " "):
+            return self.split(text)
+        return text.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r") if text else []
+
+    def look_up(self, texts: list[str]) -> list[list[tuple[list[int], str, bytes]]]:
+        """For each word of each text its ids, these in decimal, and the bytes that they decode to."""
+        texts = [*map(self._words, texts)]
+        words = {w for text in texts for w in text}
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, [*words]
+        pieces = [self.split(w) for w in new]
+        ids = iter(self.encode_pieces([p for each in pieces for p in each]))
+        for w, each in zip(new, pieces):
+            own = [i for _ in each for i in next(ids)]
+            self.known[w] = own, ",".join(map(self.names.__getitem__, own)), self.decode(own)
+        return [[*map(self.known.__getitem__, text)] for text in texts]
+
     def encode(self, text: str) -> list[int]:
-        """Ids of a text. No pre-token spans a single space or line feed, so words are looked up first."""
-        if UNEVEN.search(text):
-            words = self.split(text)
-        else:
-            words = text.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r") if text else []
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, [*set(words)]
-            pieces = [self.split(w) for w in new]
-            ids = iter(self.encode_pieces([p for each in pieces for p in each]))
-            for w, each in zip(new, pieces):
-                self.known[w] = [i for _ in each for i in next(ids)]
-        return [*chain.from_iterable(map(self.known.__getitem__, words))]
+        """Ids of a text."""
+        return [i for ids, _, _ in self.look_up([text])[0] for i in ids]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -152,12 +157,13 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec.value
         for batch in batches:
-            for part, texts in text_slices(batch, "text", 1 << 22):
+            for part, texts in text_slices(batch, "text", 1 << 20):
                 rows = []
-                for text in texts:
-                    ids = own.encode((text or b"").decode())
-                    written = ",".join(map(own.names.__getitem__, ids)).encode()
-                    rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
+                for words in own.look_up([(text or b"").decode() for text in texts]):
+                    # A word may be empty, where a text starts or ends with a line feed.
+                    listed = ",".join([written for _, written, _ in words if written]).encode()
+                    decoded = b"".join([data for _, _, data in words])
+                    rows.append((sum([len(ids) for ids, _, _ in words]), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
                 counts, encoded, decoded = zip(*rows)
                 yield pa.record_batch([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
