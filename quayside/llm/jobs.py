@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact, katz, licenses, minhash, mixing, pages, quality, topk, toxicity
+from quayside.llm import bpe, exact, katz, licenses, minhash, mixing, packing, pages, phrases, quality, topk, toxicity
 from quayside.llm.labelled import held_out, training_sample
 from quayside.llm.labelled_pages import labelled_pages
 
@@ -90,3 +90,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of four fifths of them."""
     scored = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out(F.col("doc_id"), 5, 1))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), rank_file)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
