@@ -1,20 +1,24 @@
 """Phrases whose words stand together more often than they would by chance.
 
 Frequent phrases are mined from a sample first: it proposes words and phrases
-that are likely frequent. One pass over all texts then counts, exactly, every
-phrase whose parts were all proposed. These include the negative border, the
-phrases just outside the proposal. Where a part of the border turns out to be
-frequent after all, it joins the proposal and a further pass counts the phrases
-that it opens up, until nothing new appears. The result is thus exact, whatever
-the sample missed.
-
-The proposal travels as a bitmap of fixed size over phrase hashes. A false hit
-only means that a phrase is counted without need.
+that are likely frequent. One pass over all texts then counts every phrase whose
+parts were all proposed. These include the negative border, the phrases just
+outside the proposal. Where a part of the border turns out to be frequent after
+all, it joins the proposal and a further pass counts the phrases that it opens
+up, until nothing new appears. The result is thus exact, whatever the sample
+missed.
+
+Most of the border is rare, so these passes count 64-bit keys of phrases, which
+shuffle far less than text. Keys that collide can only look too frequent; a last
+pass counts the words themselves of all phrases whose key is frequent.
+
+Proposals travel as a bitmap of fixed size over the keys. A false hit only means
+that a phrase is counted without need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +38,8 @@ BITS = 26
 SALTS = 64
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _NEXT = np.uint64(0xD1342543DE82EF95)
-_COUNTS = "lang string, phrase binary, size int, key long, n long"
+#: Bytes of text whose phrases are combined before they are shuffled.
+_SLICE = 1 << 24
 
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
@@ -65,58 +70,86 @@ def _proposed(bitmap: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _counted(lang: str, texts: list[bytes], longest: int, now: np.ndarray | None, before: np.ndarray | None, first: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that ``now`` opens up and ``before`` did not."""
+def _keyed(lang: str, texts: list[bytes], longest: int) -> tuple[pa.Array, np.ndarray, Iterator[tuple[int, np.ndarray, np.ndarray]]]:
+    """Distinct words, the number of each word in order, and per size the key of each phrase and whether it lies in one piece."""
+    words, codes, linked = _words(texts)
 
-    def batch(phrases: pa.Array, size: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.repeat(lang, len(n)), phrases.cast(pa.binary()), pa.repeat(pa.scalar(size, pa.int32()), len(n)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
-        return pa.record_batch(columns, names=["lang", "phrase", "size", "key", "n"])
+    def phrases() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        own = mix(hash_bytes(words.to_pylist()) + hash_bytes([b"lang " + lang.encode()]))[codes]
+        keys, whole = own, np.ones(len(codes), bool)
+        for size in range(1, min(longest, len(codes)) + 1):
+            yield size, keys, whole
+            keys = mix(keys[:-1] * _NEXT + own[size:])
+            whole = whole[:-1] & linked[size - 1 : len(linked) - 1]
 
-    words, codes, linked = _words(texts)
-    if not len(codes):
-        return
-    own = mix(hash_bytes(words.to_pylist()) + hash_bytes([b"lang " + lang.encode()]))
-    if first:
-        yield batch(words, 1, own, np.bincount(codes, minlength=len(words)))
-        yield batch(pa.array([b""]), 0, np.zeros(1, np.uint64), np.array([len(codes)]))
-    keys, whole = own[codes], np.ones(len(codes), bool)
-    for size in range(2, longest + 1):
-        if len(keys) < 2:
-            return
-        opened = [(p := _proposed(bitmap, keys))[:-1] & p[1:] for bitmap in (now, before)]
-        whole = whole[:-1] & linked[size - 2 : len(linked) - 1]
-        keys = mix(keys[:-1] * _NEXT + own[codes[size - 1 :]])
-        at = np.flatnonzero(whole & opened[0] & (first | ~opened[1]))
-        distinct = codes[at]
-        for k in range(1, size):
-            _, place, distinct, n = np.unique(distinct * len(words) + codes[at + k], return_index=True, return_inverse=True, return_counts=True)
-        place = at[place]
-        if len(place):
-            yield batch(pc.binary_join_element_wise(*(words.take(codes[place + k]) for k in range(size)), _SPACE), size, keys[place], n)
-
-
-def _count(docs: DataFrame, longest: int, now: np.ndarray | None = None, before: np.ndarray | None = None, first: bool = True) -> DataFrame:
-    """Exact counts over all of ``docs(lang, text)``; the empty phrase counts all words."""
-    sent = docs.sparkSession.sparkContext.broadcast((now, before))
+    return words, codes, phrases() if len(codes) else iter(())
+
+
+def _by_language(docs: DataFrame, made: Callable[[str, list[bytes]], Iterator[pa.RecordBatch]], fields: str) -> DataFrame:
+    """What ``made`` gives for the texts of each language in each slice of ``docs(lang, text)``."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", _SLICE):
                 langs = part.column("lang").to_pylist()
                 for lang in sorted(set(langs)):
-                    yield from _counted(lang, [t for t, own in zip(texts, langs) if own == lang], longest, *sent.value, first)
+                    yield from made(lang, [t for t, own in zip(texts, langs) if own == lang])
 
-    return docs.mapInArrow(counted, _COUNTS).groupBy("lang", "phrase", "size").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
+    return docs.mapInArrow(each, fields)
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """The bitmap of the keys of ``frequent``; at most one row per 64 positions reaches the driver."""
+def _bitmaps(docs: DataFrame, least: int, longest: int, upto: int, now: np.ndarray | None = None, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of frequent phrases that ``now`` opens up and ``before`` did not: all, and those shorter than ``longest``.
+
+    Single words are counted if there is no ``before``. At most two rows for each 64 places reach the driver.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((now, before))
+
+    def counted(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        now, before = sent.value
+        parts = None
+        for size, keys, whole in _keyed(lang, texts, upto)[2]:
+            if size > 1:
+                opened, old = ((p := _proposed(bitmap, parts))[:-1] & p[1:] for bitmap in (now, before))
+                whole = whole & opened if before is None else whole & opened & ~old
+            if size > 1 or before is None:
+                # The lowest bit tells phrases of full length.
+                found, n = np.unique(keys[whole] & ~np.uint64(1) | np.uint64(size == longest), return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+            parts = keys
+
+    counts = _by_language(docs, counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     place = F.shiftrightunsigned("key", 64 - BITS)
-    bits = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, int(shiftrightunsigned(key, {64 - BITS}) & 63)))").alias("bits"))
-    rows = bits.toArrow()
-    bitmap = np.zeros(1 << (BITS - 6), np.uint64)
-    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - BITS}) & 63))")
+    frequent = counts.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("at"), F.expr("key & 1").alias("full"))
+    rows = frequent.agg(F.bit_or(bit).alias("bits")).toArrow()
+    at, full, bits = (rows[c].to_numpy() for c in ("at", "full", "bits"))
+    maps = np.zeros((2, 1 << (BITS - 6)), np.uint64)
+    maps[full, at] = bits.view(np.uint64)
+    return maps[0] | maps[1], maps[0]
+
+
+def _exact(docs: DataFrame, longest: int, wanted: np.ndarray) -> DataFrame:
+    """Exact counts of the phrases whose keys are in the bitmap; the empty phrase counts all words."""
+    sent = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def counted(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        def batch(phrases: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.repeat(lang, len(n)), phrases.cast(pa.binary()), pa.repeat(pa.scalar(size, pa.int32()), len(n)), pa.array(n.astype(np.int64))]
+            return pa.record_batch(columns, names=["lang", "phrase", "size", "n"])
+
+        words, codes, phrases = _keyed(lang, texts, longest)
+        yield batch(pa.array([b""]), 0, np.array([len(codes)]))
+        for size, keys, whole in phrases:
+            at = np.flatnonzero(whole & _proposed(sent.value, keys))
+            distinct = np.zeros(len(at), np.int64)
+            for k in range(size):
+                _, first, distinct, n = np.unique(distinct * len(words) + codes[at + k], return_index=True, return_inverse=True, return_counts=True)
+            first = at[first]
+            if len(first):
+                yield batch(pc.binary_join_element_wise(*(words.take(codes[first + k]) for k in range(size)), _SPACE), size, n)
+
+    return _by_language(docs, counted, "lang string, phrase binary, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFrame:
@@ -130,14 +163,14 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> Data
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
-    before, now = None, _bitmap(_count(sample, longest - 1).where(F.col("n") >= PROPOSED))
-    found = None
-    while found is None or (now != before).any():
-        counts = _count(docs, longest, now, before, found is None)
-        new = stored(counts.where((F.col("n") >= least) | (F.col("size") == 0)), "frequent-phrases")
-        found = new if found is None else found.unionByName(new)
-        before, now = now, now | _bitmap(new.where(F.col("size").between(1, longest - 1)))
-    return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n")
+    before, (now, _) = None, _bitmaps(sample, PROPOSED, longest, longest - 1)
+    wanted = np.zeros_like(now)
+    while before is None or (now != before).any():
+        found, parts = _bitmaps(docs, least, longest, longest, now, before)
+        wanted |= found
+        before, now = now, now | parts
+    counts = _exact(docs, longest, wanted).where((F.col("n") >= least) | (F.col("size") == 0))
+    return stored(counts.withColumn("phrase", F.col("phrase").cast("string")), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, inside_percent: int = 50, most: int = 2000) -> DataFrame:
