@@ -20,7 +20,7 @@ from quayside.functions.columns import snapshot_name, ts_lit
 from quayside.operators import access, clean, history, reports
 from quayside.operators.merge import action_counts, always, checked_upsert, newer_version, upsert
 from quayside.plans import upkeep
-from quayside.plans.pipeline import MART_TABLE, ROLES_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
+from quayside.plans.pipeline import LOG_TABLE, MART_TABLE, ROLES_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
 from quayside.plans.replay import Replay
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.session import configure, fresh_workspace
@@ -292,7 +292,7 @@ def ignored_late_versions(spark: SparkSession, d: str) -> DataFrame:
     wh = _replayed(spark, d)
     raw = read_table(spark, d, "raw_sales")
     valid = clean.valid_rows(raw, SALES).select(*SALES.columns, "load_time").distinct()
-    log = wh.change_log(SALES.clean_table).select("sale_id", F.col("commit_time").alias("_t"), F.col("last_updated").alias("_v"))
+    log = wh.change_log(SALES).select("sale_id", F.col("commit_time").alias("_t"), F.col("last_updated").alias("_v"))
     stored = history.as_of_lookup(
         valid.select("sale_id", F.col("load_time").alias("_t")), log.select("sale_id", "_t", F.struct(F.col("_v").alias("lu")).alias("_v")), "sale_id", strict=True
     ).select("sale_id", F.col("_t").alias("load_time"), F.col("_v.lu").alias("stored_last_updated"))
@@ -579,8 +579,8 @@ def log_loaded_files(spark: SparkSession, d: str) -> DataFrame:
     wh = _warehouse(spark, d, "load")
     listing = _landing(spark, d)
     wh.ingest(listing, NEXT_LOAD)
-    new = wh.store.read("file_load_log", wh.load_log().schema).where(F.col("load_time") == ts_lit(NEXT_LOAD))
-    return new
+    written = [attempt for t, _, attempt in wh.store.commit_list(LOG_TABLE) if t == NEXT_LOAD]
+    return wh.store.read_commit(LOG_TABLE, wh.load_log().schema, NEXT_LOAD, written[-1])
 
 
 def ingest_landing_folder(spark: SparkSession, d: str) -> DataFrame:

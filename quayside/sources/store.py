@@ -8,8 +8,10 @@ Layout under a warehouse root::
 A commit is identified by (table, commit_time). Its rows are written into a
 fresh attempt folder first and the commit record, naming that attempt, is
 appended last. Readers only see recorded attempts, so the leftovers of a
-failed or repeated attempt are never visible, and nothing is ever rewritten
-or deleted. Expired history is retired by an ``expire`` record.
+failed or repeated attempt are never visible, and nothing is ever rewritten.
+Expired history is retired by an ``expire`` record, after which the folders
+that this store wrote itself are removed. Those of earlier processes stay, as
+readers may still use them; ``retired`` lists them.
 
 A table may have an external, read-only base (rows delivered before this
 warehouse took over); its rows read as part of the table.
@@ -57,6 +59,7 @@ class Store:
     root: str
     bases: dict[str, DataFrame] = field(default_factory=dict)
     _known: list[tuple] | None = field(default=None, init=False, repr=False)
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     # -- commit record -------------------------------------------------
     def commits(self) -> DataFrame:
@@ -70,9 +73,7 @@ class Store:
         return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
 
     def _is_new(self) -> bool:
-        jvm, context = self.spark._jvm, self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        files = path.getFileSystem(context.hadoopConfiguration())
+        files, path = self._path(self.root)
         return not files.exists(path) or len(files.listStatus(path)) == 0
 
     def _record(self, rows: list[tuple]) -> None:
@@ -132,6 +133,7 @@ class Store:
         """
         from quayside.operators.constraints import ConstraintViolation
 
+        self._entries()  # a new store has its record before its first table
         attempt = uuid.uuid4().hex
         obs = Observation(f"rows_{table}_{attempt[:8]}")
         exprs = [F.count(F.lit(1)).alias("rows") if where is None else F.count_if(where).alias("rows")]
@@ -140,7 +142,8 @@ class Store:
         observed = df.observe(obs, *exprs)
         if where is not None:
             observed = observed.where(where)
-        observed.write.mode("append").parquet(f"{self.root}/{table}/_commit={commit_label(commit_time)}/_attempt={attempt}")
+        observed.write.mode("append").parquet(self._folder(table, commit_time, attempt))
+        self._written.add(self._folder(table, commit_time, attempt))
         got = {k: int(v or 0) for k, v in obs.get.items()}
         bad = {k[6:]: v for k, v in got.items() if k.startswith("check:") and v}
         if bad:
@@ -178,6 +181,7 @@ class Store:
         """
         from quayside.operators.constraints import ConstraintViolation
 
+        self._entries()
         attempt = uuid.uuid4().hex
         order = [F.col(time_col)] + ([F.col(cluster_by)] if cluster_by else [])
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -189,6 +193,7 @@ class Store:
             obs = Observation(f"checks_{table}_{attempt[:8]}")
             labelled = labelled.observe(obs, *[c.alias(n) for n, c in checks.items()])
         labelled.write.mode("append").partitionBy("_commit", "_attempt").parquet(f"{self.root}/{table}")
+        self._written.update(self._folder(table, t, attempt) for t in times)
         if obs is not None:
             bad = {k: int(v) for k, v in obs.get.items() if v}
             if bad:
@@ -208,14 +213,30 @@ class Store:
         """
         rows = self.write_commit(table, kept, horizon, "compact")["rows"]
         self._record([(table, horizon, "expire", None, None)])
+        for folder in self.retired(table):
+            if folder in self._written:
+                self._path(folder)[0].delete(self._path(folder)[1], True)
+                self._written.discard(folder)
         return rows
 
+    def retired(self, table: str) -> list[str]:
+        """Folders of the table's expired commits that still exist."""
+        visible = {*self.visible(table)}
+        old = [self._folder(table, t, attempt) for t, op, attempt in self.commit_list(table) if op != "expire" and (t, attempt) not in visible]
+        return [folder for folder in old if self._path(folder)[0].exists(self._path(folder)[1])]
+
+    def _folder(self, table: str, commit_time: _dt.datetime, attempt: str) -> str:
+        return f"{self.root}/{table}/_commit={commit_label(commit_time)}/_attempt={attempt}"
+
+    def _path(self, name: str) -> tuple:
+        """The file system and path object of a folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     # -- reads ---------------------------------------------------------
     def read_commit(self, table: str, schema: T.StructType, commit_time: _dt.datetime, attempt: str) -> DataFrame:
         """The rows of one recorded commit."""
-        return self.spark.read.schema(schema).parquet(
-            f"{self.root}/{table}/_commit={commit_label(commit_time)}/_attempt={attempt}"
-        )
+        return self.spark.read.schema(schema).parquet(self._folder(table, commit_time, attempt))
 
     def visible(self, table: str, as_of: _dt.datetime | None = None) -> list[tuple[_dt.datetime, str]]:
         """(commit_time, attempt) of the commits a read at ``as_of`` sees."""
@@ -236,9 +257,8 @@ class Store:
         Only the folders of those commits are opened. One that is recorded with
         rows but missing fails the read.
         """
-        path = f"{self.root}/{table}"
         rows = {(t, attempt): n for name, t, _, attempt, n in self._entries() if name == table}
-        seen = [f"{path}/_commit={commit_label(t)}/_attempt={a}" for t, a in self.visible(table, as_of) if rows[t, a] != 0]
+        seen = [self._folder(table, t, a) for t, a in self.visible(table, as_of) if rows[t, a] != 0]
         df = self.spark.createDataFrame([], schema)
         if seen:
             df = self.spark.read.schema(schema).parquet(*seen).select(*schema.fieldNames())
