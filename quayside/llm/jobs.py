@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.llm import bpe, exact, katz, licenses, minhash, mixing, packing, pages, phrases, quality, topk, toxicity
 from quayside.llm.labelled import held_out, training_sample
 from quayside.llm.labelled_pages import labelled_pages
+from quayside.llm.stored import unused_name
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rows of ``docs`` that the toxicity model does not reject."""
     model = _toxicity_model(docs.select("doc_id", "text"), data_dir)
-    return toxicity.score_toxicity(docs, model, "toxicity_score").where(F.col("toxicity_score") < TOXIC).select(*docs.columns)
+    score = unused_name(docs, "toxicity_score")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < TOXIC).drop(score)
 
 
 def rank_file() -> str:

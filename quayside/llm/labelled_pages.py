@@ -40,6 +40,7 @@ AROUND = """
 """.strip().splitlines()
 ARTICLE = """
 <article data-main="1">{body}</article>
+<article class="post tag-news" data-main="1">{body}</article>
 <main><article data-main="1">{body}</article></main>
 <main data-main="1">{body}</main>
 <div class="post-content" data-main="1">{body}</div>
@@ -49,6 +50,9 @@ ARTICLE = """
 <table><tr><td data-main="1">{body}</td></tr></table>
 <section data-main="1">{body}</section>
 """.strip().splitlines()
+# What a page's body, and a block around the article, may be called.
+BODIES = ["<body>"] * 4 + ['<body class="nav-open">', '<body class="header-fixed">', '<body class="single post no-sidebar">']
+WRAPPERS = ["{article}"] * 12 + ['<div class="with-sidebar">{article}</div>', '<div class="page has-comments">{article}</div>', '<div id="wrapper">{article}</div>']
 WITHIN = ["<p>{t}</p>"] * 8 + """
 <p>{s}</p>
 <h2>{s}</h2><p>{t}</p>
@@ -86,5 +90,6 @@ def labelled_pages(n: int = 400, seed: int = 7) -> list[Page]:
             inner.insert(rng.randint(1, len(inner)), rng.choice(AROUND).replace(">", ' data-main="0">', 1))
         before, after = (rng.choices(AROUND, k=rng.randint(0, 4)) for _ in range(2))
         article = rng.choice(ARTICLE).replace("{body}", "".join(inner))
-        pages.append(read_page(filled(f"<html><body>{''.join([*before, article, *after])}</body></html>")))
+        article = rng.choice(WRAPPERS).replace("{article}", article)
+        pages.append(read_page(filled(f"<html>{rng.choice(BODIES)}{''.join([*before, article, *after])}</body></html>")))
     return pages

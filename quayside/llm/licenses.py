@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 SPELLINGS = {"licence": "license", "organisation": "organization", "authorise": "authorize", "favour": "favor", "sub-license": "sublicense", "https": "http", "copyright owner": "copyright holder", "&": " and "}
 # Instructions for users of a licence follow this line; copies often leave them out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
-COPYRIGHT_LINE = r"(?m)^\W*(?:all rights reserved\W*$|(?:copyright\b|©|\(c\))\W*(?:\(c\)|©|\d{4}|<|\[).*$)"
+# Signs of the same line only: runs of line ends would be searched over and over.
+COPYRIGHT_LINE = r"(?m)^[^\w\v]*(?:all rights reserved[^\w\v]*$|(?:copyright\b|©|\(c\))[^\w\v]*(?:\(c\)|©|\d{4}|<|\[).*$)"
 
 
 def canonical_digest(text: Column) -> Column:

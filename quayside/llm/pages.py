@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,6 +29,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 # Elements whose start ends an open one of the same kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# What may stand in a list of choices; anything else ends it.
+IN_SELECT = frozenset("option optgroup hr script template".split())
+NOWHERE = (math.inf, 0)
 SURROUND = frozenset("nav header footer aside form menu dialog button fieldset".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Parts of class, id and role names, by what such blocks hold.
@@ -36,6 +40,11 @@ SURROUND_NAME = re.compile(
     r"|related|recommend\w*|share|sharing|social|widget|breadcrumbs?|pagination|pager|subscribe|newsletter|signup|login|search|form|copyright|legal|tags?|toolbar|complementary|contentinfo|navigation|outbrain|taboola)(?:[\W_]|\d|$)"
 )
 CONTENT_NAME = re.compile(r"(?:^|[\W_])(?:article\w*|content|post|entry|story|body|text|main|prose|page)(?:[\W_]|$)")
+# Names that tell what a block goes with or is about, not what it is.
+BESIDE_NAME = re.compile(r"(?<!\S)(?:with|without|has|no|is)-\S+")
+TOPIC_NAME = re.compile(r"(?<!\S)(?:tag|category|type|format)-\S+")
+# Elements that hold all of a page, whatever they are called.
+WHOLE = frozenset("html body".split())
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -50,6 +59,27 @@ class Page:
     stops: list[int] = field(default_factory=lambda: [0])
     labels: list[int] = field(default_factory=lambda: [0])
     texts: list[tuple[int, str]] = field(default_factory=list)
+    #: Blocks whose name alone sets them apart from the content.
+    named: set[int] = field(default_factory=set)
+    #: Headings of the first level.
+    titles: set[int] = field(default_factory=set)
+
+    def settle(self) -> None:
+        """Hand marks on to inner blocks.
+
+        A block that holds a heading of the first level and most of the page's
+        text is no surrounding, whatever its name.
+        """
+        chars, titled = list(self.chars), [i in self.titles for i in range(len(self.chars))]
+        for i in range(len(chars) - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            titled[self.parents[i]] |= titled[i]
+        for i in range(1, len(chars)):
+            aside, main = self.marks[i][:2]
+            if i in self.named and titled[i] and 2 * chars[i] > chars[0]:
+                aside = False
+            above = self.marks[self.parents[i]]
+            self.marks[i] = (aside, main, above[0] or above[2], above[1] or above[3], *self.marks[i][4:])
 
     def features(self) -> np.ndarray:
         marks = np.array(self.marks, float)
@@ -61,9 +91,12 @@ class Page:
 class _Reader(HTMLParser):
     """Builds a Page; tags may be missing or out of place."""
 
-    def __init__(self) -> None:
+    def __init__(self, shown: dict[str, tuple[int, int]]) -> None:
+        """``shown`` gives the place from which on a hidden element is read after all."""
         super().__init__()
+        self.shown, self.hidden_at = shown, (0, 0)
         self.page, self.open, self.hidden = Page(), [("", 0)], ""
+        self.counts: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.in_link = False
 
@@ -77,14 +110,17 @@ class _Reader(HTMLParser):
 
     def leave(self, depth: int) -> None:
         self.flush()
+        self.counts.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
         self.in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == "select" and tag not in IN_SELECT:
+            self.hidden = ""
         if self.hidden or tag == "head":
             return
-        if tag in HIDDEN:
-            self.hidden = tag
+        if tag in HIDDEN and self.getpos() < self.shown.get(tag, NOWHERE):
+            self.hidden, self.hidden_at = tag, self.getpos()
         elif tag in INLINE:
             self.in_link = self.in_link or tag == "a"
             if tag in ("br", "img"):
@@ -104,23 +140,32 @@ class _Reader(HTMLParser):
     def enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         page, parent = self.page, self.open[-1][1]
         names = _HUMP.sub("-", " ".join(attrs.get(a) or "" for a in ("class", "id", "role"))).lower()
-        aside = tag in SURROUND or bool(names and SURROUND_NAME.search(names))
+        names = BESIDE_NAME.sub("", TOPIC_NAME.sub("", names) if tag == "article" else names)
+        names = "" if tag in WHOLE else names
+        named = bool(names and SURROUND_NAME.search(names))
+        aside = tag in SURROUND or named
         main = tag in ("article", "main") or bool(names and not aside and CONTENT_NAME.search(names))
-        above = page.marks[parent]
-        marks = (aside, main, above[0] or above[2], above[1] or above[3], tag == "p", tag in HEADINGS, tag == "li", tag in ("td", "th"), tag in ("blockquote", "pre", "figcaption"))
+        if named and tag not in SURROUND:
+            page.named.add(len(page.parents))
+        if tag == "h1":
+            page.titles.add(len(page.parents))
+        marks = (aside, main, False, False, tag == "p", tag in HEADINGS, tag == "li", tag in ("td", "th"), tag in ("blockquote", "pre", "figcaption"))
         page.parents.append(parent)
         page.marks.append(marks)
         page.labels.append(int(attrs["data-main"]) if "data-main" in attrs else page.labels[parent])
         for counts in (page.chars, page.linked, page.stops):
             counts.append(0)
         self.open.append((tag, len(page.parents) - 1))
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden == "select" and self.counts[tag] > 0:
+            self.hidden = ""
         if self.hidden:
             self.hidden = "" if tag == self.hidden else self.hidden
         elif tag == "a":
             self.in_link = False
-        elif tag not in INLINE:
+        elif self.counts[tag] > 0:
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == tag:
                     return self.leave(depth)
@@ -138,11 +183,22 @@ class _Reader(HTMLParser):
 
 
 def read_page(html: str) -> Page:
-    """Parse a page as far as it can be read."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    """Parse a page as far as it can be read.
+
+    A hidden element that is never closed would hide all that follows. The page
+    is then read again with that kind of element shown from there on; scripts and
+    styles stay hidden.
+    """
+    shown: dict[str, tuple[int, int]] = {}
+    while True:
+        reader = _Reader(shown)
+        reader.feed(html)
+        reader.close()
+        if reader.hidden in ("", "script", "style"):
+            break
+        shown[reader.hidden] = reader.hidden_at
     reader.flush()
+    reader.page.settle()
     return reader.page
 
 

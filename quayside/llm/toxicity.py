@@ -30,13 +30,18 @@ ADDRESS = frozenset("you your yours u ur du dich dir dein deine tu toi te ton ta
 DISGUISE = str.maketrans("01345780@$!|+", "oieastboasiit")
 NEAR = 3
 _WORD = re.compile(r"\S+")
-_OUTSIDE = re.compile(r"^[\W_]+|[\W_]+$")
+_LETTER = re.compile(r"[^\W_]")
 _INSIDE = re.compile(r"[\W_]+")
 
 
 def plain_word(word: str) -> str:
     """A word in lower case without the punctuation around it."""
-    return _OUTSIDE.sub("", word.lower())
+    word = word.lower()
+    if word.isalnum():
+        return word
+    # Each end is searched once, so that long runs of signs take no longer than other text.
+    first, last = _LETTER.search(word), _LETTER.search(word[::-1])
+    return word[first.start() : len(word) - last.start()] if first else ""
 
 
 def _terms(word: str) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from quayside.llm.boosting import fit_isotonic, fit_trees
 from quayside.llm.labelled import held_out, training_sample
 from quayside.llm.quality import score_quality, train_quality
-from quayside.llm.toxicity import score_toxicity, train_toxicity
+from quayside.llm.toxicity import plain_word, score_toxicity, train_toxicity
 from tests.conftest import data_dir
 
 
@@ -35,3 +35,9 @@ def test_held_out_accuracy(spark, odd_docs, label, train, score, least):
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 for r in odd)
     empty = train(training_sample(docs.limit(0), labels, label, 4, 2))
     assert score(odd_docs, empty).count() == odd_docs.count()
+
+
+def test_words_without_the_signs_around_them():
+    for word in ("Word", "__a-b__", "(don't!)", "--", "", "_", "é9.", "a" + "-" * 1_000_000 + "b"):
+        inner = [i for i, c in enumerate(word) if c.isalnum()]
+        assert plain_word(word) == (word[inner[0] : inner[-1] + 1].lower() if inner else "")

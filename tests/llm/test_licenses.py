@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 
 import pytest
@@ -29,3 +30,12 @@ def test_whole_texts_of_long_licenses(spark):
     docs += [(name, texts[name].split("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS\n") for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
     got = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"), known_licenses(spark)).collect()
     assert len(got) == len(docs) and all(r.license == r.doc_id for r in got)
+
+
+def test_long_runs_of_signs_take_no_longer_than_text(spark):
+    mit = next(r.text for r in known_licenses(spark).collect() if r.license == "MIT" and "Permission" in r.text)
+    runs = ["\n" * 1_000_000, "\u2028" * 1_000_000, "-" * 1_000_000, "copyright\n\n" * 100_000]
+    docs = spark.createDataFrame([(i, run + mit) for i, run in enumerate(runs)], "doc_id long, text string")
+    start = time.monotonic()
+    assert [r.license for r in scan_licenses(docs, known_licenses(spark)).orderBy("doc_id").collect()][:3] == ["MIT"] * 3
+    assert time.monotonic() - start < 60

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from quayside.llm.labelled_pages import labelled_pages
@@ -53,6 +55,31 @@ def test_text_after_an_open_head_or_a_closed_drawing(model, start):
     assert main_text(read_page(f"{start}<article><p>{prose}</p></article>"), model) == prose
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class=nav-open><article>{}</article>",
+        "<body class=header-fixed><article>{}</article>",
+        "<body><div class=with-sidebar><article>{}</article></div>",
+        "<body><article class='post tag-news'>{}</article>",
+        "<body><div class='menu-page'><h1>T</h1><article>{}</article></div>",
+        "<body><form><select><option>One<option>Two</form><article>{}</article>",
+        "<body><canvas><article>{}</article>",
+        "<body><nav><noscript>Off</nav><article>{}</article>",
+    ],
+)
+def test_ordinary_names_and_open_elements_lose_no_article(model, page):
+    prose = " ".join(["These are made-up words for a test, and they go on for a while."] * 3)
+    text = main_text(read_page(page.format(f"<p>{prose}</p>" * 6)), model).removeprefix("T\n")
+    assert text == "\n".join([prose] * 6)
+
+
+def test_time_does_not_grow_with_the_square_of_nesting(model):
+    start = time.process_time()
+    main_text(read_page("<div>" * 20_000 + "x" + "</section>" * 20_000), model)
+    assert time.process_time() - start < 5
+
+
 def test_tables_of_pages(spark, model):
     for scale in ("sf0.001", "odd"):
         pages = spark.read.parquet(f"{data_dir(scale)}/pages.parquet")

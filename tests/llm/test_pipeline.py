@@ -1,8 +1,11 @@
+import hashlib
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.conftest import data_dir
 
 PACKING = "spark.sql.files.maxPartitionBytes"
 
@@ -35,3 +38,45 @@ def test_near_copies_that_share_four_fifths_are_dropped(spark):
     texts = [base, base[:-20] + [f"a{k}" for k in range(20)], base[:-30] + [f"b{k}" for k in range(30)]]  # the first two share 180 of 220, the third shares 170 of 230
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
+def test_two_unsaved_stages_after_files_are_packed_anew(spark, repacked):
+    docs, repack = repacked
+    texts = {r.text for r in docs.collect()}
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_exact_copies(spark, docs, ""), "")
+    repack()
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, odd_docs):
+    """Odd rows with the columns that the stages use inside, beside ordinary documents and their labels."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
+    labels.write.parquet(f"{path}/labels.parquet")
+    clashing = {c: F.lit(None).cast("long") for c in ("corpus_row", "toxicity_score", "copy_numbers", "copies", "kept")}
+    known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "source")
+    odd = odd_docs.select(F.col("doc_id") + 10_000_000, "text", "source").toDF("doc_id", "text", "source")
+    known.unionByName(odd).withColumns(clashing).write.parquet(f"{path}/documents.parquet")
+    return path
+
+
+def test_each_stage_takes_odd_rows_and_any_columns(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = {r.doc_id for r in spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert set(docs.columns) - {"corpus_row_"} <= set(kept.columns)
+        rows = kept.collect()
+        assert rows and {r.corpus_row for r in rows} == {r.toxicity_score for r in rows} == {None}
+        if name == "toxicity":  # the labels are few, so some toxic texts stay
+            left = {r.doc_id for r in rows}
+            assert len(toxic & left) < 0.5 * len(toxic) and len(rows) > 0.9 * (docs.count() - len(toxic))
+        assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_the_whole_pipeline(spark, folder):
+    digests = corpus_pipeline.run(spark, folder)
+    texts = {hashlib.sha256((r.text or "").encode()).hexdigest() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = digests.collect()
+    assert rows and {r.decoded_sha256 for r in rows} <= texts
