@@ -21,8 +21,8 @@ from quayside.llm.words import hash_bytes, mix, text_slices
 
 # How texts are split for the rank files that this module reads.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Most words that a worker remembers with their ids.
-REMEMBERED = 400_000
+#: Most words that a worker remembers with their ids, in about 300 MB.
+REMEMBERED = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +83,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.names = {rank: str(rank) for rank in ranks.values()}
-        self.known: dict[str, tuple[list[int], str, bytes]] = {}
+        self.known: dict[str, tuple[int, str, bytes]] = {}
         self.hash = PerfectHash([*ranks])
         self.slots: list[bytes] = [b""] * len(ranks)
         for token, slot in zip(ranks, self.hash.slots([*ranks]).tolist()):
@@ -123,8 +123,8 @@ class Codec:
             return self.split(text)
         return text.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r") if text else []
 
-    def look_up(self, texts: list[str]) -> list[list[tuple[list[int], str, bytes]]]:
-        """For each word of each text its ids, these in decimal, and the bytes that they decode to."""
+    def look_up(self, texts: list[str]) -> list[list[tuple[int, str, bytes]]]:
+        """For each word of each text the number of its ids, these in decimal, and the bytes that they decode to."""
         texts = [*map(self._words, texts)]
         words = {w for text in texts for w in text}
         new = [w for w in words if w not in self.known]
@@ -134,12 +134,12 @@ class Codec:
         ids = iter(self.encode_pieces([p for each in pieces for p in each]))
         for w, each in zip(new, pieces):
             own = [i for _ in each for i in next(ids)]
-            self.known[w] = own, ",".join(map(self.names.__getitem__, own)), self.decode(own)
+            self.known[w] = len(own), ",".join(map(self.names.__getitem__, own)), self.decode(own)
         return [[*map(self.known.__getitem__, text)] for text in texts]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text."""
-        return [i for ids, _, _ in self.look_up([text])[0] for i in ids]
+        return [int(i) for _, written, _ in self.look_up([text])[0] if written for i in written.split(",")]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -163,7 +163,7 @@ def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
                     # A word may be empty, where a text starts or ends with a line feed.
                     listed = ",".join([written for _, written, _ in words if written]).encode()
                     decoded = b"".join([data for _, _, data in words])
-                    rows.append((sum([len(ids) for ids, _, _ in words]), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                    rows.append((sum([n for n, _, _ in words]), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
                 counts, encoded, decoded = zip(*rows)
                 yield pa.record_batch([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
