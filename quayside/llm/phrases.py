@@ -122,7 +122,8 @@ def _bitmaps(docs: DataFrame, least: int, longest: int, upto: int, now: np.ndarr
     place = F.shiftrightunsigned("key", 64 - BITS)
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - BITS}) & 63))")
     frequent = counts.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("at"), F.expr("key & 1").alias("full"))
-    rows = frequent.agg(F.bit_or(bit).alias("bits")).toArrow()
+    # Storing the few rows frees the shuffle files of the pass before the next begins.
+    rows = stored(frequent.agg(F.bit_or(bit).alias("bits")), "phrase-keys").toArrow()
     at, full, bits = (rows[c].to_numpy() for c in ("at", "full", "bits"))
     maps = np.zeros((2, 1 << (BITS - 6)), np.uint64)
     maps[full, at] = bits.view(np.uint64)
