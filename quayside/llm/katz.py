@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.stored import stored
+from quayside.llm.stored import discard, stored
 from quayside.llm.words import hash_words, mix, text_slices
 
 START, END = np.uint64(1), np.uint64(2)
@@ -181,11 +181,12 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     # The texts are read several times; a number made in each read could differ.
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
     docs = stored(docs, "numbered-texts")
-    words = stored(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
-    total, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    counts = stored(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
+    total, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     # Half a count is set aside, so that an unknown word is always possible.
-    p = _kept_share(words) * F.col("c") / (total + 0.5)
-    words = stored(words.withColumn("p", p), "word-shares")
+    p = _kept_share(counts) * F.col("c") / (total + 0.5)
+    words = stored(counts.withColumn("p", p), "word-shares")
+    discard(counts)
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
     pairs = _counted(2)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c"))
@@ -194,16 +195,19 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     histories = words.select(F.col("w").alias("h"), F.col("c").alias("h_c")).unionByName(starts)
     shares = pairs.withColumn("kept", _kept_share(pairs)).join(histories, "h").join(words.select("w", "p"), "w")
     shares = stored(shares.select("h", "w", "c", "p", (F.col("kept") * F.col("c") / F.col("h_c")).alias("p_after")), "pair-shares")
+    discard(pairs)
     # A history whose pairs were all stored with full counts would leave nothing.
     left = F.greatest(1 - F.sum("p_after"), F.lit(1e-9)) / F.greatest(1 - F.sum("p"), F.lit(1e-9))
     weights = stored(shares.groupBy("h").agg(F.log10(left).alias("weight")), "backoff-weights")
     gain = F.log10("p_after") - F.log10("p") - F.col("weight")
     gains = shares.join(weights, "h").select("h", "w", "c", gain.alias("gain"))
     gains = stored(gains.mapInArrow(_pair_keys, "key long, c long, gain double"), "pair-gains")
+    discard(shares)
     weight = F.coalesce("weight", F.lit(0.0))
     base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (types + 1)))
     model = words.join(weights, words.w == weights.h, "left")
     model = stored(model.select(F.col("w").alias("key"), "c", base(F.col("c")).alias("base"), (F.log10("p") + weight).alias("single")), "word-model")
+    discard(words)
 
     send = spark.sparkContext.broadcast
     top_words, top_pairs = send(_frequent(model, ["base", "single"], frequent)), send(_frequent(gains, ["gain"], frequent))
