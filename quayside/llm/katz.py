@@ -193,9 +193,13 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     pairs = stored(pairs, "pair-counts")
     starts = words.where(F.col("w") == int(END)).select(F.lit(int(START)).cast("long").alias("h"), F.col("c").alias("h_c"))
     histories = words.select(F.col("w").alias("h"), F.col("c").alias("h_c")).unionByName(starts)
-    shares = pairs.withColumn("kept", _kept_share(pairs)).join(histories, "h").join(words.select("w", "p"), "w")
-    shares = stored(shares.select("h", "w", "c", "p", (F.col("kept") * F.col("c") / F.col("h_c")).alias("p_after")), "pair-shares")
+    kept = _kept_share(pairs)
+    # Stored between the joins, so that the pairs are shuffled on disk once at a time.
+    known = stored(pairs.join(histories, "h"), "pair-histories")
     discard(pairs)
+    shares = known.join(words.select("w", "p"), "w").select("h", "w", "c", "p", (kept * F.col("c") / F.col("h_c")).alias("p_after"))
+    shares = stored(shares, "pair-shares")
+    discard(known)
     # A history whose pairs were all stored with full counts would leave nothing.
     left = F.greatest(1 - F.sum("p_after"), F.lit(1e-9)) / F.greatest(1 - F.sum("p"), F.lit(1e-9))
     weights = stored(shares.groupBy("h").agg(F.log10(left).alias("weight")), "backoff-weights")
