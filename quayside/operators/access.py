@@ -9,10 +9,10 @@ since anyone who can read the Parquet files reads every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.schemas import ADMIN_ROLE
+from quayside.schemas import ADMIN_ROLE, MART_COLUMNS
 
 ROLE_VARIABLE = "reader_role"
 
@@ -55,6 +55,29 @@ def admin_only(mart: DataFrame, role_map: DataFrame, column: str = "region") ->
     return mart.join(regions, mart[column] == regions["allowed_region"], "left_anti")
 
 
+def extract_changes(mart_log: DataFrame, role_map: DataFrame) -> DataFrame:
+    """What every run adds to, changes in and removes from each role's copy of the mart.
+
+    A sale whose region changes leaves the copies of roles that may no longer
+    see it and enters those of others. A removed row has no values but its key.
+    """
+    none = F.array().cast("array<string>")
+    roles = role_pairs(role_map).where("role_name is not null").groupBy("allowed_region").agg(F.collect_set("role_name").alias("roles"))
+    earlier = F.lag("region").over(Window.partitionBy("sale_id").orderBy("commit_time"))
+    versions = mart_log.withColumn("_earlier", earlier)
+    for region, readers in (("_earlier", "_before"), ("region", "_after")):
+        allowed = roles.select(F.col("allowed_region").alias(region), F.col("roles").alias(readers))
+        versions = versions.join(allowed, region, "left")
+    readers = lambda c: F.array_union(F.coalesce(c, none), F.array(F.lit(ADMIN_ROLE)))
+    before = F.when(F.col("action") == "insert", none).otherwise(readers("_before"))
+    versions = versions.withColumns({"_before": before, "_after": readers("_after")})
+    seen = versions.withColumn("role_name", F.explode(F.array_union("_before", "_after")))
+    holds = lambda c: F.array_contains(c, F.col("role_name"))
+    change = F.when(~holds("_before"), "insert").when(~holds("_after"), "delete").otherwise("update")
+    values = [F.when(holds("_after"), F.col(c)).alias(c) for c in MART_COLUMNS[1:]]
+    return seen.select("role_name", F.col("commit_time").alias("run_time"), "sale_id", change.alias("change"), *values)
+
+
 def create_secure_view(spark: SparkSession, mart: DataFrame, role_map: DataFrame, name: str = "secure_mart") -> str:
     """Define one temporary view that filters the mart by the reader's role.
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import FAR_FUTURE, newest_first_key, ts_lit
 from quayside.operators.clean import clamp_negative, valid_rows
-from quayside.schemas import MART_COLUMNS, SALES, Entity
+from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES, Entity
 
 COMMIT = "commit_time"
 
@@ -232,6 +232,24 @@ def join_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return s.join(c, "customer_id", "inner").select(*MART_COLUMNS)
 
 
+def join_customers_at_sale(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Clean sales with their customer as known on the day of the sale, or nulls.
+
+    Of the valid versions dated on or before that day the newest counts, however
+    late it was delivered; versions without a date never do. Only the best
+    version per customer and day and the distinct days of sales meet, and sales
+    join on customer and day, which also spreads a customer with very many sales.
+    """
+    part = ("first_name", "last_name", "country")
+    dated = valid_rows(raw_customers, CUSTOMERS).where(F.col(CUSTOMERS.version).isNotNull())
+    ranked = F.struct(newest_first_key(CUSTOMERS.version, CUSTOMERS.tie_break).alias("k"), F.struct(*part, CUSTOMERS.version).alias("p"))
+    versions = dated.groupBy("customer_id", F.to_date(CUSTOMERS.version).alias("_t")).agg(F.min(ranked)["p"].alias("_v"))
+    known = as_of_lookup(sales.select("customer_id", F.col("sale_date").alias("_t")), versions, "customer_id", strict=False)
+    joined = sales.join(known.withColumnRenamed("_t", "sale_date"), ["customer_id", "sale_date"], "left")
+    customer = {c: F.col("_v")[c] for c in part}
+    return joined.select(*[customer.get(c, F.col(c)).alias(c) for c in MART_COLUMNS], "sale_date", F.col("_v")[CUSTOMERS.version].alias("customer_as_of"))
+
+
 def run_times(*raw_tables: DataFrame, load_col: str = "load_time") -> DataFrame:
     """Distinct load times across the raw tables: one weekly run each."""
     out = None

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import snapshot_name, ts_lit
-from quayside.operators import access, clean, history, reports
+from quayside.operators import access, clean, history, profile, reports
 from quayside.operators.merge import action_counts, always, checked_upsert, newer_version, upsert
 from quayside.plans import upkeep
 from quayside.plans.pipeline import LOG_TABLE, MART_TABLE, ROLES_TABLE, HistoryUnavailable, Warehouse, mart_action_counts
@@ -677,3 +677,33 @@ def reconcile_load_log(spark: SparkSession, d: str) -> DataFrame:
 def repair_mart_regions(spark: SparkSession, d: str) -> DataFrame:
     """Mart regions that were mis-typed and now equal one that roles may see."""
     return upkeep.repair_regions(_rebuilt(spark, d, "repair"), read_table(spark, d, ROLES_TABLE), NEXT_LOAD)
+
+
+# -- figures per load --------------------------------------------------------
+def _run_times(spark: SparkSession, d: str) -> list[_dt.datetime]:
+    """Times of the weekly runs (metadata, one per run)."""
+    return sorted(r.commit_time for r in history.run_times(*_raw(spark, d)).collect())
+
+
+def delivery_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Nulls, distinct values and new values of every column in each load."""
+    sales, customers = _raw(spark, d)
+    return profile.profile_loads(sales, SALES).unionByName(profile.profile_loads(customers, CUSTOMERS))
+
+
+def revenue_restatements(spark: SparkSession, d: str) -> DataFrame:
+    """How every weekly run changed each month's revenue: new sales and corrections."""
+    log = _replayed(spark, d).change_log(SALES)
+    return upkeep.record_revenue(_warehouse(spark, d, "revenue"), log, _run_times(spark, d))
+
+
+def mart_with_customer_at_sale(spark: SparkSession, d: str) -> DataFrame:
+    """Every clean sale with its customer's name and country on the day of the sale."""
+    configure(spark)
+    sales, customers = _raw(spark, d)
+    return history.join_customers_at_sale(clean.clean_sales(sales), customers)
+
+
+def sync_role_extracts(spark: SparkSession, d: str) -> DataFrame:
+    """What every weekly run adds, changes or removes in each role's copy of the mart."""
+    return upkeep.sync_extracts(_warehouse(spark, d, "extracts"), mart_change_log(spark, d), read_table(spark, d, ROLES_TABLE), _run_times(spark, d))

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import FAR_FUTURE, base_name, checksum, ts_lit
+from quayside.operators import access
 from quayside.operators.clean import clamp_negative, first_broken_rule, latest_per_key
+from quayside.operators.profile import monthly_revenue
 from quayside.plans.pipeline import MART_TABLE, STATISTICS_TABLE, Warehouse
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.sources.landing import discover
 from quayside.sources.stage import write_stage
 
+REVENUE_TABLE = "monthly_revenue"
+EXTRACTS_TABLE = "role_extracts"
+
 
 def reconcile_loads(raw_tables: list[DataFrame], load_log: DataFrame) -> DataFrame:
     """Per file name, how often it was logged and how often raw tables hold it."""
@@ -120,3 +125,26 @@ def stage_snapshots(snapshots: DataFrame, stage: str) -> DataFrame:
     by_name = Window.partitionBy("file_name").orderBy("run_time")
     staged = copies.select(F.to_timestamp_ntz("run", F.lit("yyyyMMdd_HHmmss")).alias("run_time"), base_name(F.col("path")).alias("file_name"), checksum(F.col("content")).alias("checksum"))
     return staged.withColumns({"replaced_run": F.lag("run_time").over(by_name), "replaced_by_run": F.lead("run_time").over(by_name)})
+
+
+def record_revenue(wh: Warehouse, sales_log: DataFrame, runs: list) -> DataFrame:
+    """Store each run's monthly revenue with the run, and return all of it."""
+    figures = monthly_revenue(sales_log, runs)
+    wh.store.write_commits(REVENUE_TABLE, figures, "run_time", "revenue", runs, cluster_by="month")
+    return wh.store.read(REVENUE_TABLE, figures.schema)
+
+
+def sync_extracts(wh: Warehouse, mart_log: DataFrame, role_map: DataFrame, runs: list) -> DataFrame:
+    """Bring each role's copy of the mart up to date run by run; returns the changes.
+
+    ``role_extract`` reads a copy.
+    """
+    changes = access.extract_changes(mart_log, role_map)
+    wh.store.write_commits(EXTRACTS_TABLE, changes, "run_time", "sync", runs, cluster_by="sale_id")
+    return wh.store.read(EXTRACTS_TABLE, changes.schema)
+
+
+def role_extract(changes: DataFrame, role: str) -> DataFrame:
+    """A role's copy of the mart, from the stored changes of all copies."""
+    last = changes.where(F.col("role_name") == role).groupBy("sale_id").agg(F.max_by(F.struct("change", *MART_COLUMNS[1:]), "run_time").alias("row"))
+    return last.where("row.change != 'delete'").select("sale_id", *[F.col("row")[c].alias(c) for c in MART_COLUMNS[1:]])
