@@ -92,6 +92,12 @@ def state_as_of(change_log: DataFrame, entity: Entity, ts=None) -> DataFrame:
     return latest.select(entity.key, *[F.col("_r")[c].alias(c) for c in payload])
 
 
+def mart_state(mart_log: DataFrame) -> DataFrame:
+    """The mart after all changes in ``mart_log``."""
+    latest = mart_log.groupBy("sale_id").agg(F.max_by(F.struct(*MART_COLUMNS[1:]), F.col(COMMIT)).alias("_m"))
+    return latest.select("sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS[1:]])
+
+
 def expire(change_log: DataFrame, entity: Entity, horizon) -> DataFrame:
     """Change-log rows still needed once history before ``horizon`` expires.
 

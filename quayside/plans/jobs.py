@@ -26,6 +26,7 @@ from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.session import configure, fresh_workspace
 from quayside.sources import landing
 from quayside.sources.stage import stage_files
+from quayside.sources.store import MERGED
 
 # The next weekly load, after the last delivered one.
 NEXT_LOAD = _dt.datetime(2025, 12, 22, 2, 0, 0)
@@ -629,7 +630,7 @@ def etl_weekly_run(spark: SparkSession, d: str) -> DataFrame:
 def recent_operations(spark: SparkSession, d: str) -> DataFrame:
     """The ten most recent table operations, from the warehouse's commit record."""
     wh = _rebuilt(spark, d, "ops")
-    commits = wh.store.commits().where(F.col("operation") != "expire")
+    commits = wh.store.commits().where(~F.col("operation").isin("expire", MERGED))
     order = [F.col("commit_time").desc(), F.col("table_name").asc(), F.col("operation").asc()]
     return reports.top_k(commits.select("table_name", "commit_time", "operation", "rows_written"), order, TOP_K)
 

@@ -160,9 +160,7 @@ class Warehouse:
         return history.state_as_of(self.change_log(entity.clean_table, as_of), entity)
 
     def mart(self, as_of: _dt.datetime | None = None) -> DataFrame:
-        log = self.change_log(MART_TABLE, as_of)
-        latest = log.groupBy("sale_id").agg(F.max_by(F.struct(*MART_COLUMNS[1:]), F.col("commit_time")).alias("_m"))
-        return latest.select("sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS[1:]])
+        return history.mart_state(self.change_log(MART_TABLE, as_of))
 
     def runs(self) -> list[_dt.datetime]:
         """Commit times of the merge runs so far (metadata, one per run)."""
@@ -265,7 +263,8 @@ class Warehouse:
         breach leaves the table unchanged. ``loaded_upto`` is the newest load
         to merge, by default the run's own time. Returns the action counts.
         """
-        source = _clean(self.raw(entity).where(F.col("load_time") <= ts_lit(loaded_upto or run_time)), entity)
+        upto = loaded_upto or run_time
+        source = _clean(self.raw(entity).where(F.col("load_time") <= ts_lit(upto)), entity)
         run_time = self.store.next_time(entity.clean_table, run_time)
         merged = upsert(self.clean_table(entity), source, entity.key, newer_version(entity.version), entity.columns)
         written = F.col("action") != "keep"
@@ -277,6 +276,7 @@ class Warehouse:
             checks={f"null_{c}": F.count_if(written & F.col(c).isNull()) for c in entity.declared_not_null},
             metrics=_action_metrics(),
             where=written,
+            merged=self.store.sources(entity.raw_table, upto),
         )
         return {a: got[a] for a in ("insert", "update", "keep")}
 
@@ -291,9 +291,13 @@ class Warehouse:
         source = history.join_sales_customers(self.clean_table(SALES), self.clean_table(CUSTOMERS))
         merged = upsert(self.mart(), source, "sale_id", always, MART_COLUMNS, changed=True).checkpoint()
         changed = merged.where("changed").select(ts_lit(run_time).alias("commit_time"), "action", *MART_COLUMNS)
-        self.store.write_commit(MART_TABLE, changed, run_time, "merge")
+        self.store.write_commit(MART_TABLE, changed, run_time, "merge", merged=self.clean_commits())
         return merged.drop("changed")
 
+    def clean_commits(self) -> set[str]:
+        """Names of all commits of both clean tables, which a mart merge takes in."""
+        return set().union(*(self.store.sources(e.clean_table, _dt.datetime.max) for e in (SALES, CUSTOMERS)))
+
     def run(self, run_time: _dt.datetime, loaded_upto: _dt.datetime | None = None) -> DataFrame:
         """One weekly merge run: sales, then customers, then the mart.
 
@@ -326,9 +330,9 @@ class Warehouse:
         customers_log = history.replay_change_log(raw_c, CUSTOMERS)
         for entity, log in ((SALES, sales_log), (CUSTOMERS, customers_log)):
             checks = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in entity.declared_not_null}
-            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks, cluster_by=entity.key)
+            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks, cluster_by=entity.key, merged=self.store.sources(entity.raw_table, _dt.datetime.max))
         mart_log = history.mart_change_log(self.change_log(SALES.clean_table), self.change_log(CUSTOMERS.clean_table))
-        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times, cluster_by="sale_id")
+        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times, cluster_by="sale_id", merged=self.clean_commits())
 
 
 def _action_metrics() -> dict:

@@ -13,6 +13,9 @@ Expired history is retired by an ``expire`` record, after which the folders
 that this store wrote itself are removed. Those of earlier processes stay, as
 readers may still use them; ``retired`` lists them.
 
+A merge also records which commits of its source tables it has taken in
+(``merged``), so that the next one can read just the others (``read_new``).
+
 A table may have an external, read-only base (rows delivered before this
 warehouse took over); its rows read as part of the table.
 """
@@ -39,6 +42,10 @@ COMMITS = T.StructType(
     ]
 )
 
+#: Operation of the entries that name a commit which a table has merged.
+MERGED = "merged"
+_BASE = "base up to "
+
 _LABEL = "%Y%m%dT%H%M%S%f"
 _LABEL_SQL = "yyyyMMdd'T'HHmmssSSSSSS"
 
@@ -91,7 +98,7 @@ class Store:
 
         This is metadata, one entry per run, so it is read to the driver.
         """
-        rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table]
+        rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table and op != MERGED]
         return sorted(rows, key=lambda r: (r[0], r[1]))
 
     def next_time(self, table: str, wanted: _dt.datetime) -> _dt.datetime:
@@ -103,6 +110,17 @@ class Store:
         last = max((t for t, _, _ in self.commit_list(table)), default=None)
         return wanted if last is None or wanted > last else last + _dt.timedelta(microseconds=1)
 
+    def merged(self, table: str) -> set[str]:
+        """Source commits that the table's merges took in since its history last expired."""
+        entries = [(t, op, source) for name, t, op, source, _ in self._entries() if name == table]
+        expired = max((t for t, op, _ in entries if op == "expire"), default=_dt.datetime.min)
+        return {source for t, op, source in entries if op == MERGED and t > expired}
+
+    def sources(self, table: str, upto: _dt.datetime) -> set[str]:
+        """Names of the table's commits up to ``upto`` and of its base, for ``merged``."""
+        base = {_BASE + commit_label(upto)} if table in self.bases else set()
+        return base | {attempt for _, attempt in self.visible(table, upto)}
+
     # -- writes --------------------------------------------------------
     def attach_base(self, table: str, df: DataFrame) -> None:
         """Register read-only rows that precede this warehouse's commits."""
@@ -118,6 +136,7 @@ class Store:
         metrics: dict | None = None,
         where=None,
         record: bool = True,
+        merged: set[str] = frozenset(),
     ) -> dict:
         """Append ``df`` as the table's commit at ``commit_time``.
 
@@ -130,6 +149,7 @@ class Store:
         counts, with ``rows`` written. With ``record=False`` the commit is
         written but not recorded; the caller records it (``record_all``),
         possibly together with other commits, making them visible at once.
+        ``merged`` names the source commits taken in, recorded with it.
         """
         from quayside.operators.constraints import ConstraintViolation
 
@@ -150,11 +170,14 @@ class Store:
             raise ConstraintViolation(f"{table}: {bad}; commit at {commit_time} not recorded")
         entry = (table, commit_time, operation, attempt, got["rows"])
         if record:
-            self._record([entry])
+            self._record([entry, *self._merges(table, commit_time, merged)])
         got["attempt"] = attempt
         got["entry"] = entry
         return got
 
+    def _merges(self, table: str, time: _dt.datetime, sources: set[str]) -> list[tuple]:
+        return [(table, time, MERGED, source, None) for source in sorted(sources - self.merged(table))]
+
     def record_all(self, entries: list[tuple]) -> None:
         """Record written commits together: one append makes them all visible."""
         self._record(entries)
@@ -168,6 +191,7 @@ class Store:
         times: list[_dt.datetime],
         checks: dict | None = None,
         cluster_by: str | None = None,
+        merged: set[str] = frozenset(),
     ) -> None:
         """Write many commits in one job, one folder per distinct ``time_col``.
 
@@ -201,7 +225,8 @@ class Store:
         stored = self.spark.read.schema("_commit string, _attempt string").parquet(f"{self.root}/{table}")
         counts = stored.where(F.col("_attempt") == attempt).groupBy("_commit").count()
         rows = {r["_commit"]: r["count"] for r in counts.collect()}
-        self._record([(table, t, operation, attempt, rows.get(commit_label(t), 0)) for t in times])
+        entries = [(table, t, operation, attempt, rows.get(commit_label(t), 0)) for t in times]
+        self._record(entries + (self._merges(table, max(times), merged) if times else []))
 
     def expire_before(self, table: str, horizon: _dt.datetime, kept: DataFrame) -> int:
         """Retire history before ``horizon``, keeping the rows still needed.
@@ -257,11 +282,7 @@ class Store:
         Only the folders of those commits are opened. One that is recorded with
         rows but missing fails the read.
         """
-        rows = {(t, attempt): n for name, t, _, attempt, n in self._entries() if name == table}
-        seen = [self._folder(table, t, a) for t, a in self.visible(table, as_of) if rows[t, a] != 0]
-        df = self.spark.createDataFrame([], schema)
-        if seen:
-            df = self.spark.read.schema(schema).parquet(*seen).select(*schema.fieldNames())
+        df = self._read_commits(table, schema, self.visible(table, as_of))
         base = self.bases.get(table)
         if base is not None:
             b = base.select(*schema.fieldNames())
@@ -269,3 +290,27 @@ class Store:
                 b = b.where(F.col("load_time") <= ts_lit(as_of))
             df = b.unionByName(df)
         return df
+
+    def read_new(self, table: str, schema: T.StructType, merged: set[str], upto: _dt.datetime) -> DataFrame:
+        """Rows up to ``upto`` that came with none of the ``merged`` commits.
+
+        Rows of the base are new if loaded after the last merge of it.
+        """
+        df = self._read_commits(table, schema, [c for c in self.visible(table, upto) if c[1] not in merged])
+        base = self.bases.get(table)
+        if base is None:
+            return df
+        last = max((name.removeprefix(_BASE) for name in merged if name.startswith(_BASE)), default=None)
+        if last == commit_label(_dt.datetime.max):
+            return df
+        rows = base.select(*schema.fieldNames()).where(F.col("load_time") <= ts_lit(upto))
+        if last is not None:
+            rows = rows.where(F.col("load_time") > ts_lit(_dt.datetime.strptime(last, _LABEL)))
+        return rows.unionByName(df)
+
+    def _read_commits(self, table: str, schema: T.StructType, commits: list[tuple[_dt.datetime, str]]) -> DataFrame:
+        rows = {(t, attempt): n for name, t, op, attempt, n in self._entries() if name == table and op != MERGED}
+        seen = [self._folder(table, t, a) for t, a in commits if rows[t, a] != 0]
+        if not seen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*seen).select(*schema.fieldNames())
