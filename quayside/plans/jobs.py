@@ -670,6 +670,13 @@ def stage_listing_history(spark: SparkSession, d: str) -> DataFrame:
     return upkeep.stage_snapshots(read_table(spark, d, "landing_snapshots"), f"{fresh_workspace(spark, 'stage')}/stage")
 
 
+def rebuild_from_folder_archive(spark: SparkSession, d: str) -> DataFrame:
+    """The whole warehouse rebuilt from archived landing folders, with what each run did."""
+    configure(spark)
+    wh = Warehouse(spark, fresh_workspace(spark, "archive"))
+    return upkeep.rebuild_from_archive(wh, read_table(spark, d, "landing_snapshots"))
+
+
 def reconcile_load_log(spark: SparkSession, d: str) -> DataFrame:
     """Files that the load log and the raw tables disagree on, among all files."""
     return upkeep.reconcile_loads([*_raw(spark, d)], read_table(spark, d, "file_load_log"))

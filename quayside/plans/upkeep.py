@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quayside.functions.columns import FAR_FUTURE, base_name, checksum, ts_lit
 from quayside.operators import access
 from quayside.operators.clean import clamp_negative, first_broken_rule, latest_per_key
 from quayside.operators.profile import monthly_revenue
-from quayside.plans.pipeline import MART_TABLE, STATISTICS_TABLE, Warehouse
+from quayside.plans.pipeline import LOAD_RUNS, MART_TABLE, RUNS_TABLE, STATISTICS_TABLE, Warehouse
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.sources.landing import discover
 from quayside.sources.stage import write_stage
@@ -111,15 +113,19 @@ def repair_regions(wh: Warehouse, role_map: DataFrame, now) -> DataFrame:
     return repaired.select("sale_id", "old_region", "new_region")
 
 
+def _by_run(snapshots: DataFrame) -> DataFrame:
+    """A delivery listing per run, from paths that start with the run's time."""
+    within = F.concat(F.lit("landing/"), F.expr("substr(path, instr(path, '/') + 1)"))
+    return snapshots.withColumns({"run": F.substring_index("path", "/", 1), "path": within})
+
+
 def stage_snapshots(snapshots: DataFrame, stage: str) -> DataFrame:
     """Stage the landing folder as each run found it; returns every staged copy.
 
     ``snapshots`` is a delivery listing whose paths start with the run's time.
     A copy replaces the one of the same name that an earlier run staged.
     """
-    run = F.substring_index("path", "/", 1)
-    within = F.concat(F.lit("landing/"), F.expr("substr(path, instr(path, '/') + 1)"))
-    copies = discover(snapshots.select(run.alias("run"), within.alias("path"), "content"))
+    copies = discover(_by_run(snapshots).select("run", "path", "content"))
     for row in copies.select("run").distinct().orderBy("run").collect():
         write_stage(copies.where(F.col("run") == row.run), stage)
     by_name = Window.partitionBy("file_name").orderBy("run_time")
@@ -148,3 +154,31 @@ def role_extract(changes: DataFrame, role: str) -> DataFrame:
     """A role's copy of the mart, from the stored changes of all copies."""
     last = changes.where(F.col("role_name") == role).groupBy("sale_id").agg(F.max_by(F.struct("change", *MART_COLUMNS[1:]), "run_time").alias("row"))
     return last.where("row.change != 'delete'").select("sale_id", *[F.col("row")[c].alias(c) for c in MART_COLUMNS[1:]])
+
+
+def rebuild_from_archive(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Load archived landing folders run by run and merge them; returns what each run did.
+
+    ``snapshots`` is as for ``stage_snapshots``, and ``wh`` a new warehouse. Only the
+    loads depend on each other, through the load log; the merges of all runs are
+    derived in one pass. Rows never leave the merged tables, so their sizes follow
+    from the rows that runs inserted.
+    """
+    listing = _by_run(snapshots)
+    times = {r.run: dt.datetime.strptime(r.run, "%Y%m%d_%H%M%S") for r in listing.select("run").distinct().collect()}
+    for run in sorted(times):
+        wh.ingest(listing.where(F.col("run") == run).drop("run"), times[run])
+    wh.rebuild()
+    statuses = ("loaded", "already_loaded", "rejected", "unrouted")
+    files = wh.store.read(RUNS_TABLE, LOAD_RUNS).groupBy(F.col("load_time").alias("run_time")).agg(
+        *[F.count_if(F.col("status") == s).alias(f"files_{s}") for s in statuses], F.sum("rows_appended").alias("rows_appended")
+    )
+    done = wh.spark.createDataFrame([(t,) for t in times.values()], "run_time timestamp_ntz").join(files, "run_time", "left")
+    sizes = {SALES.clean_table: "sales_clean_rows", CUSTOMERS.clean_table: "customers_clean_rows", MART_TABLE: "total_count"}
+    for table, name in sizes.items():
+        inserted = wh.change_log(table).where("action = 'insert'").groupBy(F.col("commit_time").alias("run_time")).agg(F.count("*").alias(name))
+        done = done.join(inserted, "run_time", "left")
+    done = done.fillna(0)
+    # One row per run.
+    so_far = Window.orderBy("run_time")
+    return done.withColumns({name: F.sum(name).over(so_far) for name in sizes.values()})
