@@ -27,6 +27,7 @@ from quayside.session import configure, fresh_workspace
 from quayside.sources import landing
 from quayside.sources.stage import stage_files
 from quayside.sources.store import MERGED
+from quayside.streaming.revenue import revenue, start_revenue
 
 # The next weekly load, after the last delivered one.
 NEXT_LOAD = _dt.datetime(2025, 12, 22, 2, 0, 0)
@@ -705,6 +706,16 @@ def revenue_restatements(spark: SparkSession, d: str) -> DataFrame:
     return upkeep.record_revenue(_warehouse(spark, d, "revenue"), log, _run_times(spark, d))
 
 
+def stream_daily_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """Revenue per region and day, kept by a stream that reads the raw sales file by file."""
+    configure(spark)
+    folder = fresh_workspace(spark, "daily-revenue")
+    # Only as a pattern may the path of a stream name a single file.
+    raw = spark.readStream.schema(SALES.raw_schema).option("maxFilesPerTrigger", 1).parquet(f"{d.rstrip('/')}/{SALES.raw_table}.parque[t]")
+    start_revenue(raw, folder).awaitTermination()
+    return revenue(spark, folder)
+
+
 def mart_with_customer_at_sale(spark: SparkSession, d: str) -> DataFrame:
     """Every clean sale with its customer's name and country on the day of the sale."""
     configure(spark)
