@@ -25,7 +25,7 @@ would write; the tests check this against the step-by-step merges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import FAR_FUTURE, newest_first_key, ts_lit
@@ -33,6 +33,8 @@ from quayside.operators.clean import clamp_negative, valid_rows
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES, Entity
 
 COMMIT = "commit_time"
+#: Action of a mart row that only says that the sale's row of that time was erased.
+ERASED = "erase"
 
 
 def replay_change_log(raw: DataFrame, entity: Entity, load_col: str = "load_time") -> DataFrame:
@@ -80,6 +82,26 @@ def replay_change_log(raw: DataFrame, entity: Entity, load_col: str = "load_time
     return clamp_negative(log, "amount") if entity is SALES else log
 
 
+def rows_per_run(log: DataFrame, key: str, times: list, counted: Column) -> DataFrame:
+    """How many ``counted`` rows the table of a change log held after each run: run_time, rows.
+
+    A row counts from its commit until the next change of its key. Only the sums per
+    commit are ordered by time, a few rows per run.
+    """
+    until = F.lead(COMMIT).over(Window.partitionBy(key).orderBy(COMMIT))
+    spans = log.withColumn("_until", until).where((F.col("action") != ERASED) & counted)
+    steps = F.array(F.struct(F.col(COMMIT).alias("t"), F.lit(1).alias("n")), F.struct(F.col("_until").alias("t"), F.lit(-1).alias("n")))
+    return running_rows(spans.select(F.inline(steps)).where("t is not null"), times)
+
+
+def running_rows(steps: DataFrame, times: list) -> DataFrame:
+    """Running total at each of ``times`` of the changes ``steps(t, n)``: run_time, rows."""
+    sums = steps.groupBy("t").agg(F.sum("n").alias("n"))
+    runs = steps.sparkSession.createDataFrame([(t,) for t in times], "run_time timestamp_ntz")
+    reached = runs.join(F.broadcast(sums), F.col("t") <= F.col("run_time"), "left")
+    return reached.groupBy("run_time").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def state_as_of(change_log: DataFrame, entity: Entity, ts=None) -> DataFrame:
     """The table as it stood at ``ts`` (all of history when ``ts`` is None).
 
@@ -93,9 +115,9 @@ def state_as_of(change_log: DataFrame, entity: Entity, ts=None) -> DataFrame:
 
 
 def mart_state(mart_log: DataFrame) -> DataFrame:
-    """The mart after all changes in ``mart_log``."""
-    latest = mart_log.groupBy("sale_id").agg(F.max_by(F.struct(*MART_COLUMNS[1:]), F.col(COMMIT)).alias("_m"))
-    return latest.select("sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS[1:]])
+    """The mart after all changes in ``mart_log``; a sale whose last row was erased has none."""
+    latest = mart_log.groupBy("sale_id").agg(F.max_by(F.struct("action", *MART_COLUMNS[1:]), F.col(COMMIT)).alias("_m"))
+    return latest.where(F.col("_m.action") != ERASED).select("sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS[1:]])
 
 
 def expire(change_log: DataFrame, entity: Entity, horizon) -> DataFrame:

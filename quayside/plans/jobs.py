@@ -40,6 +40,8 @@ ROLE = "EUROPE"
 ROLE_AS_OF = "ASIA"
 # The sales delivery that is taken out of the warehouse.
 BAD_DELIVERY = "sales_export_20251208_n000.csv"
+# Customers who asked to be erased.
+ERASED_CUSTOMERS = [5000000001, 5000000005, 5000000006]
 # A role with no map entry, read through the secure view.
 UNMAPPED_ROLE = "ANALYST"
 TOP_K = 10
@@ -688,6 +690,17 @@ def repair_mart_regions(spark: SparkSession, d: str) -> DataFrame:
     return upkeep.repair_regions(_rebuilt(spark, d, "repair"), read_table(spark, d, ROLES_TABLE), NEXT_LOAD)
 
 
+def erase_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Rows that leave the customer and mart tables, as of every run, when customers are erased."""
+    configure(spark)
+    sales, customers = _raw(spark, d)
+    wh = Warehouse(spark, fresh_workspace(spark, "erasure")).adopt(raw_sales=sales)
+    # The warehouse can only erase from files of its own.
+    wh.store.write_commits(CUSTOMERS.raw_table, customers, "load_time", "append", _run_times(spark, d), cluster_by=CUSTOMERS.key)
+    wh.rebuild()
+    return upkeep.erase_customers(wh, ERASED_CUSTOMERS)
+
+
 # -- figures per load --------------------------------------------------------
 def _run_times(spark: SparkSession, d: str) -> list[_dt.datetime]:
     """Times of the weekly runs (metadata, one per run)."""

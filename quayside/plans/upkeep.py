@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import FAR_FUTURE, base_name, checksum, ts_lit
-from quayside.operators import access
+from quayside.operators import access, history
 from quayside.operators.clean import clamp_negative, first_broken_rule, latest_per_key
 from quayside.operators.profile import monthly_revenue
-from quayside.plans.pipeline import LOAD_RUNS, MART_TABLE, RUNS_TABLE, STATISTICS_TABLE, Warehouse
+from quayside.plans.pipeline import LOAD_RUNS, MART_TABLE, RUNS_TABLE, STATISTICS_TABLE, TABLES, Warehouse
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES
 from quayside.sources.landing import discover
 from quayside.sources.stage import write_stage
@@ -156,6 +156,38 @@ def role_extract(changes: DataFrame, role: str) -> DataFrame:
     return last.where("row.change != 'delete'").select("sale_id", *[F.col("row")[c].alias(c) for c in MART_COLUMNS[1:]])
 
 
+def erase_customers(wh: Warehouse, customer_ids: list[int]) -> DataFrame:
+    """Take customers out of the raw, clean and mart tables and all their earlier states.
+
+    Tables of sales stay whole. Where an erased mart row had replaced one of another
+    customer, that one must not come back, so a row with the sale's id alone marks the
+    place. Returns per table and run the rows that went and those left, as of that run:
+    table_name, run_time, rows_erased, rows_left.
+    """
+    asked = F.coalesce(F.col("customer_id").isin(customer_ids), F.lit(False))
+    runs = wh.runs()
+    keys = {CUSTOMERS.raw_table: None, CUSTOMERS.clean_table: CUSTOMERS.key, MART_TABLE: SALES.key}
+
+    def counts(counted, name: str) -> DataFrame:
+        """Rows of all three tables after each run, read now, since files will be replaced."""
+        found = None
+        for table, key in keys.items():
+            if key is None:
+                steps = wh.raw(CUSTOMERS).where(counted).select(F.col("load_time").alias("t"), F.lit(1).alias("n"))
+                rows = history.running_rows(steps, runs)
+            else:
+                rows = history.rows_per_run(wh.change_log(table), key, runs, counted)
+            rows = rows.select(F.lit(table).alias("table_name"), "run_time", F.col("rows").alias(name))
+            found = rows if found is None else found.unionByName(rows)
+        return found.checkpoint()
+
+    erased = counts(asked, "rows_erased")
+    for table in keys:
+        kept = {c: F.col(c) for c in ("commit_time", "sale_id")} | {"action": F.lit(history.ERASED)}
+        wh.store.erase(table, TABLES[table], asked, kept if table == MART_TABLE else None)
+    return erased.join(counts(F.lit(True), "rows_left"), ["table_name", "run_time"])
+
+
 def rebuild_from_archive(wh: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Load archived landing folders run by run and merge them; returns what each run did.
 

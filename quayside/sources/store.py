@@ -13,6 +13,9 @@ Expired history is retired by an ``expire`` record, after which the folders
 that this store wrote itself are removed. Those of earlier processes stay, as
 readers may still use them; ``retired`` lists them.
 
+``erase`` writes the commits that hold unwanted rows anew without them and names
+the folders they replace, in one append, so readers see all of it or nothing.
+
 A merge also records which commits of its source tables it has taken in
 (``merged``), so that the next one can read just the others (``read_new``).
 
@@ -26,7 +29,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +47,8 @@ COMMITS = T.StructType(
 
 #: Operation of the entries that name a commit which a table has merged.
 MERGED = "merged"
+#: Operation of the entries that name a commit's folder which another one replaced.
+REPLACED = "replaced"
 _BASE = "base up to "
 
 _LABEL = "%Y%m%dT%H%M%S%f"
@@ -98,8 +103,12 @@ class Store:
 
         This is metadata, one entry per run, so it is read to the driver.
         """
-        rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table and op != MERGED]
-        return sorted(rows, key=lambda r: (r[0], r[1]))
+        gone = set(self._replaced(table))
+        rows = [(t, op, attempt) for name, t, op, attempt, _ in self._entries() if name == table and op not in (MERGED, REPLACED)]
+        return sorted((r for r in rows if (r[0], r[2]) not in gone), key=lambda r: (r[0], r[1]))
+
+    def _replaced(self, table: str) -> list[tuple[_dt.datetime, str]]:
+        return [(t, attempt) for name, t, op, attempt, _ in self._entries() if name == table and op == REPLACED]
 
     def next_time(self, table: str, wanted: _dt.datetime) -> _dt.datetime:
         """``wanted``, or just after the table's last commit if that is not earlier.
@@ -238,17 +247,68 @@ class Store:
         """
         rows = self.write_commit(table, kept, horizon, "compact")["rows"]
         self._record([(table, horizon, "expire", None, None)])
+        self._remove_retired(table)
+        return rows
+
+    def erase(self, table: str, schema: T.StructType, unwanted: Column, left: dict[str, Column] | None = None) -> None:
+        """Take the ``unwanted`` rows out of the table and of every state that can be read.
+
+        Only commits that hold such a row are written anew, all in one job. With
+        ``left``, a row's place is kept: its columns take the values given there, and
+        all others become null. Commit times, and what
+        other tables have merged, stay as they are. Rows of a read-only base can't be
+        erased. Folders that an earlier process wrote stay until the operator removes
+        those that ``retired`` lists.
+        """
+        if table in self.bases:
+            raise ValueError(f"{table} has rows that this warehouse does not own; erase them at their source")
+        operations = {(t, attempt): op for t, op, attempt in self.commit_list(table)}
+        folders = {(commit_label(t), a): (t, a) for t, a in self._filled(table, self.visible(table))}
+        if not folders:
+            return
+        unwanted = F.coalesce(unwanted, F.lit(False))
+        held = self._with_folders(table, schema, folders.values()).where(unwanted).select("_commit", "_attempt").distinct().collect()
+        old = [folders[r["_commit"], r["_attempt"]] for r in held]
+        if not old:
+            return
+        suffix = f"-{uuid.uuid4().hex[:8]}"
+        kept = self._with_folders(table, schema, old)
+        if left is None:
+            kept = kept.where(~unwanted)
+        else:
+            places = {f.name: F.when(unwanted, left.get(f.name, F.lit(None))).otherwise(F.col(f.name)).cast(f.dataType) for f in schema}
+            kept = kept.select(*[c.alias(n) for n, c in places.items()], "_commit", "_attempt")
+        kept = kept.withColumn("_attempt", F.concat("_attempt", F.lit(suffix)))
+        kept.write.mode("append").partitionBy("_commit", "_attempt").parquet(f"{self.root}/{table}")
+        self._written.update(self._folder(table, t, a + suffix) for t, a in old)
+        stored = self.spark.read.schema("_commit string, _attempt string").parquet(f"{self.root}/{table}")
+        counts = {(r["_commit"], r["_attempt"]): r["count"] for r in stored.where(F.col("_attempt").endswith(suffix)).groupBy("_commit", "_attempt").count().collect()}
+        entries = []
+        for t, a in old:
+            entries.append((table, t, operations[t, a], a + suffix, counts.get((commit_label(t), a + suffix), 0)))
+            entries.append((table, t, REPLACED, a, None))
+            entries += [(name, at, MERGED, a + suffix, None) for name, at, op, source, _ in self._entries() if op == MERGED and source == a]
+        self._record(entries)
+        self._remove_retired(table)
+
+    def _with_folders(self, table: str, schema: T.StructType, commits) -> DataFrame:
+        """Rows of some commits with the folder names they lie under."""
+        named = T.StructType([*schema.fields, T.StructField("_commit", T.StringType()), T.StructField("_attempt", T.StringType())])
+        return self.spark.read.schema(named).option("basePath", f"{self.root}/{table}").parquet(*[self._folder(table, t, a) for t, a in commits])
+
+    def _remove_retired(self, table: str) -> None:
+        """Remove the table's retired folders that this process wrote."""
         for folder in self.retired(table):
             if folder in self._written:
                 self._path(folder)[0].delete(self._path(folder)[1], True)
                 self._written.discard(folder)
-        return rows
 
     def retired(self, table: str) -> list[str]:
-        """Folders of the table's expired commits that still exist."""
+        """Folders of the table's expired or replaced commits that still exist."""
         visible = {*self.visible(table)}
-        old = [self._folder(table, t, attempt) for t, op, attempt in self.commit_list(table) if op != "expire" and (t, attempt) not in visible]
-        return [folder for folder in old if self._path(folder)[0].exists(self._path(folder)[1])]
+        old = [(t, attempt) for t, op, attempt in self.commit_list(table) if op != "expire" and (t, attempt) not in visible]
+        found = [self._folder(table, t, attempt) for t, attempt in old + self._replaced(table)]
+        return [folder for folder in found if self._path(folder)[0].exists(self._path(folder)[1])]
 
     def _folder(self, table: str, commit_time: _dt.datetime, attempt: str) -> str:
         return f"{self.root}/{table}/_commit={commit_label(commit_time)}/_attempt={attempt}"
@@ -308,9 +368,13 @@ class Store:
             rows = rows.where(F.col("load_time") > ts_lit(_dt.datetime.strptime(last, _LABEL)))
         return rows.unionByName(df)
 
+    def _filled(self, table: str, commits: list[tuple[_dt.datetime, str]]) -> list[tuple[_dt.datetime, str]]:
+        """Those of ``commits`` that were recorded with rows."""
+        rows = {(t, attempt): n for name, t, op, attempt, n in self._entries() if name == table and op not in (MERGED, REPLACED)}
+        return [c for c in commits if rows[c] != 0]
+
     def _read_commits(self, table: str, schema: T.StructType, commits: list[tuple[_dt.datetime, str]]) -> DataFrame:
-        rows = {(t, attempt): n for name, t, op, attempt, n in self._entries() if name == table and op != MERGED}
-        seen = [self._folder(table, t, a) for t, a in commits if rows[t, a] != 0]
+        seen = [self._folder(table, t, a) for t, a in self._filled(table, commits)]
         if not seen:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*seen).select(*schema.fieldNames())
