@@ -12,6 +12,9 @@ for a text is summed as
     sum of log P(w) + log weight(h)  over all tokens, plus
     log P(w | h) - log P(w) - log weight(h)  over the tokens whose pair is stored.
 
+Pairs are weighed and looked up in parts, by their first word, so that only one part's
+tables and shuffle files lie on disk at a time. Each part reads the texts again.
+
 The most frequent words and pairs, a bounded number that makes up most of any
 text, are sent to every task and looked up there. All others are joined.
 """
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +39,12 @@ START, END = np.uint64(1), np.uint64(2)
 DISCOUNTED = 5
 #: Most words, and most pairs, that every task holds in memory.
 FREQUENT = 1 << 19
+#: Parts that the pairs are split into, by the hash of their first word.
+PARTS = 4
 #: What is summed over the tokens of a text.
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 _PAIR = np.uint64(0xD1342543DE82EF95)
+_compact = partial(stored, compression="zstd")
 
 
 def _tokens(texts: list[bytes | None]) -> Iterator[np.ndarray]:
@@ -55,8 +62,12 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], np.diff(np.append(new, len(keys)))
 
 
-def _counted(width: int):
-    """Distinct words (width 1) or pairs (width 2) of each slice of texts, with their number."""
+def _in_part(h: np.ndarray, part: int) -> np.ndarray:
+    return h % np.uint64(PARTS) == part
+
+
+def _counted(width: int, part: int = 0):
+    """Distinct words (width 1) or pairs of one part (width 2) of each slice of texts, with their number."""
     names = ["h", "w"][-width:]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +75,8 @@ def _counted(width: int):
             for _, texts in text_slices(batch, "text"):
                 tokens = [*_tokens(texts)]
                 columns = [np.concatenate([t[k : len(t) - 1 + k] for t in tokens]) for k in range(2 - width, 2)]
-                found, n = _distinct(np.column_stack(columns))
+                keys = np.column_stack(columns)
+                found, n = _distinct(keys if width == 1 else keys[_in_part(keys[:, 0], part)])
                 arrays = [pa.array(c.view(np.int64)) for c in np.ascontiguousarray(found.T)]
                 yield pa.record_batch([*arrays, pa.array(n, pa.int64())], names=[*names, "n"])
 
@@ -114,6 +126,13 @@ def _frequent(table: DataFrame, columns: list[str], most: int) -> Frequent:
     return Frequent(rows["key"].to_numpy(), np.column_stack([rows[c].to_numpy() for c in columns]).astype(float))
 
 
+def _together(tables: list[Frequent]) -> Frequent:
+    """One table of the keys of several."""
+    keys = np.concatenate([t.keys for t in tables])
+    order = np.argsort(keys, kind="stable")
+    return Frequent(keys[order], np.concatenate([t.values for t in tables])[order])
+
+
 def _sums(words: Broadcast, pairs: Broadcast):
     """Per document the number of tokens and what the frequent words and pairs add."""
 
@@ -135,15 +154,18 @@ def _sums(words: Broadcast, pairs: Broadcast):
     return sums
 
 
-def _others(frequent: Broadcast, width: int):
-    """(key, row, n): the words or pairs of each document that are not frequent."""
+def _others(frequent: Broadcast, width: int, part: int = 0):
+    """(key, row, n): the words, or the pairs of one part, of each document that are not frequent."""
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for docs, texts in text_slices(batch, "text"):
                 tokens = [*_tokens(texts)]
-                rows = np.repeat(part.column("row").to_numpy(), [len(t) - 1 for t in tokens])
+                rows = np.repeat(docs.column("row").to_numpy(), [len(t) - 1 for t in tokens])
                 h, w = (np.concatenate([t[k : len(t) - 1 + k] for t in tokens]) for k in (0, 1))
+                if width == 2:
+                    here = _in_part(h, part)
+                    h, w, rows = h[here], w[here], rows[here]
                 keys = (w if width == 1 else _pair_key(h, w)).view(np.int64)
                 rare = ~frequent.value.find(keys)[0]
                 found, n = _distinct(np.column_stack([keys[rare], rows[rare]]))
@@ -166,6 +188,21 @@ def _kept_share(counts: DataFrame) -> Column:
     return kept
 
 
+def _backoff(shares: DataFrame, kept: Column, unknown: float) -> DataFrame:
+    """(h, h_c, weight): the count of each history and log10 of its backoff weight.
+
+    What the discounts of its pairs give up is what unseen words share. Where no pair
+    gives up anything, one more occurrence of the history is assumed, after which
+    an unseen word comes.
+    """
+    spare = F.sum((1 - kept) * F.col("c"))
+    full = F.min("c") > DISCOUNTED
+    h_c = F.sum("c") + F.when(full, 1).otherwise(0)
+    # Words that do not follow have at least the share of the unknown one.
+    others = F.greatest(1 - F.sum("p"), F.lit(unknown))
+    return shares.groupBy("h").agg(h_c.alias("h_c"), F.log10(F.when(full, 1.0).otherwise(spare) / h_c / others).alias("weight"))
+
+
 def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text, ...)``.
 
@@ -180,42 +217,41 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
     spark = docs.sparkSession
     # The texts are read several times; a number made in each read could differ.
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
-    docs = stored(docs, "numbered-texts")
-    counts = stored(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
+    docs = _compact(docs, "numbered-texts")
+    counts = _compact(_counted(1)(docs.where("training")).groupBy("w").agg(F.sum("n").alias("c")), "word-counts")
     total, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     # Half a count is set aside, so that an unknown word is always possible.
     p = _kept_share(counts) * F.col("c") / (total + 0.5)
-    words = stored(counts.withColumn("p", p), "word-shares")
+    words = _compact(counts.withColumn("p", p), "word-shares")
     discard(counts)
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
-    pairs = _counted(2)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c"))
-    pairs = stored(pairs, "pair-counts")
-    starts = words.where(F.col("w") == int(END)).select(F.lit(int(START)).cast("long").alias("h"), F.col("c").alias("h_c"))
-    histories = words.select(F.col("w").alias("h"), F.col("c").alias("h_c")).unionByName(starts)
-    kept = _kept_share(pairs)
-    # Stored between the joins, so that the pairs are shuffled on disk once at a time.
-    known = stored(pairs.join(histories, "h"), "pair-histories")
-    discard(pairs)
-    shares = known.join(words.select("w", "p"), "w").select("h", "w", "c", "p", (kept * F.col("c") / F.col("h_c")).alias("p_after"))
-    shares = stored(shares, "pair-shares")
-    discard(known)
-    # A history whose pairs were all stored with full counts would leave nothing.
-    left = F.greatest(1 - F.sum("p_after"), F.lit(1e-9)) / F.greatest(1 - F.sum("p"), F.lit(1e-9))
-    weights = stored(shares.groupBy("h").agg(F.log10(left).alias("weight")), "backoff-weights")
-    gain = F.log10("p_after") - F.log10("p") - F.col("weight")
-    gains = shares.join(weights, "h").select("h", "w", "c", gain.alias("gain"))
-    gains = stored(gains.mapInArrow(_pair_keys, "key long, c long, gain double"), "pair-gains")
-    discard(shares)
+    counted = [_compact(_counted(2, part)(docs.where("training")).groupBy("h", "w").agg(F.sum("n").alias("c")), "pair-counts") for part in range(PARTS)]
+    kept = _kept_share(reduce(DataFrame.unionByName, counted))
+    send = spark.sparkContext.broadcast
+    texts = docs.select("row", "text")
+    weights, held, added = [], [], []
+    for part, pairs in enumerate(counted):
+        shares = _compact(pairs.join(words.select("w", "p"), "w"), "pair-shares")
+        discard(pairs)
+        weights.append(_compact(_backoff(shares, kept, unknown), "backoff-weights"))
+        p_after = kept * F.col("c") / F.col("h_c")
+        gain = F.log10(p_after) - F.log10("p") - F.col("weight")
+        gains = shares.join(weights[-1], "h").select("h", "w", "c", gain.alias("gain"))
+        gains = _compact(gains.mapInArrow(_pair_keys, "key long, c long, gain double"), "pair-gains")
+        discard(shares)
+        held.append(_frequent(gains, ["gain"], frequent // PARTS))
+        rare = texts.mapInArrow(_others(send(held[-1]), 2, part), "key long, row long, n long").join(gains.select("key", "gain"), "key")
+        added.append(_compact(rare.groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("score")), "score-parts"))
+        discard(gains)
+    weights = reduce(DataFrame.unionByName, weights)
     weight = F.coalesce("weight", F.lit(0.0))
     base = lambda c: F.log10((c + 0.5) / (total + 0.5 * (types + 1)))
     model = words.join(weights, words.w == weights.h, "left")
-    model = stored(model.select(F.col("w").alias("key"), "c", base(F.col("c")).alias("base"), (F.log10("p") + weight).alias("single")), "word-model")
+    model = _compact(model.select(F.col("w").alias("key"), "c", base(F.col("c")).alias("base"), (F.log10("p") + weight).alias("single")), "word-model")
     discard(words)
 
-    send = spark.sparkContext.broadcast
-    top_words, top_pairs = send(_frequent(model, ["base", "single"], frequent)), send(_frequent(gains, ["gain"], frequent))
-    texts = docs.select("row", "text")
+    top_words, top_pairs = send(_frequent(model, ["base", "single"], frequent)), send(_together(held))
     zero = F.lit(0).cast("long")
     parts = texts.mapInArrow(_sums(top_words, top_pairs), "row long, n_tokens long, n_known long, base_score double, score double")
     word = texts.mapInArrow(_others(top_words, 1), "key long, row long, n long").join(model, "key", "left")
@@ -226,10 +262,9 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = FREQUENT) ->
         (F.col("n") * F.coalesce("base", base(F.lit(0)))).alias("base_score"),
         (F.col("n") * F.coalesce("single", F.lit(float(np.log10(unknown))))).alias("score"),
     )
-    pair = texts.mapInArrow(_others(top_pairs, 2), "key long, row long, n long").join(gains, "key")
-    pair = pair.select("row", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base_score"), (F.col("n") * F.col("gain")).alias("score"))
-    added = [stored(df.groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS)), "score-parts") for df in (word, pair)]
-    sums = parts.unionByName(added[0]).unionByName(added[1]).groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS))
+    total_of = lambda df: df.groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS))
+    pair = [df.select("row", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base_score"), "score") for df in added]
+    sums = total_of(reduce(DataFrame.unionByName, [parts, _compact(total_of(word), "score-parts"), *pair]))
     first = weights.where(F.col("h") == int(START)).first()
     started = F.col("score") + (first.weight if first else 0.0)
     return docs.select("row", "doc_id", "training").join(sums, "row").select("doc_id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", started.alias("score"))

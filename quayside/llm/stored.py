@@ -24,7 +24,7 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """The rows of ``df`` as a Parquet table in the cluster's shared folder.
 
     Cuts the lineage: a lost executor costs a reread of files, not the steps
@@ -36,7 +36,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", compression).parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     table = spark.read.schema(df.schema).parquet(path)

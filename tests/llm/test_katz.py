@@ -24,11 +24,18 @@ class Plain:
         self.p = {w: one(c) * c / (self.n + 0.5) for w, c in self.one.items()}
         self.unknown = 1 - sum(self.p.values())
         self.after = {k: two(c) * c / self.one[k[0] if k[0] != 0 else None] for k, c in self.two.items()}
+        least = defaultdict(lambda: math.inf)
+        for (h, _), c in self.two.items():
+            least[h] = min(least[h], c)
+        for h, w in self.after:
+            if least[h] > 5:
+                n = self.one[h if h != 0 else None]
+                self.after[h, w] *= n / (n + 1)
         self.left, seen = defaultdict(lambda: 1.0), defaultdict(float)
         for (h, w), p in self.after.items():
             self.left[h] -= p
             seen[h] += self.p[w]
-        self.weight = {h: max(left, 1e-9) / max(1 - seen[h], 1e-9) for h, left in self.left.items()}
+        self.weight = {h: left / (1 - seen[h]) for h, left in self.left.items()}
 
     @staticmethod
     def kept(counts):
@@ -63,8 +70,8 @@ def test_scores_match_the_recursion(spark, odd_docs):
 
 
 def test_probabilities_after_a_word_sum_to_one():
-    plain = Plain(["a b a b c", "a b b c a", "b a b a c d", "a b"] * 2)
-    for h in (0, "a", "b", "c", "d", "other"):
+    plain = Plain(["a b a b c", "a b b c a", "b a b a c d", "a b"] * 2 + ["x y"] * 7)
+    for h in (0, "a", "b", "c", "d", "x", "y", "other"):
         assert sum(plain.of(w, h) for w in [*plain.one, "unknown"]) == pytest.approx(1)
 
 
