@@ -185,7 +185,7 @@ class Store:
         return got
 
     def _merges(self, table: str, time: _dt.datetime, sources: set[str]) -> list[tuple]:
-        return [(table, time, MERGED, source, None) for source in sorted(sources - self.merged(table))]
+        return [(table, time, MERGED, source, 0) for source in sorted(sources - self.merged(table))]
 
     def record_all(self, entries: list[tuple]) -> None:
         """Record written commits together: one append makes them all visible."""
@@ -286,8 +286,8 @@ class Store:
         entries = []
         for t, a in old:
             entries.append((table, t, operations[t, a], a + suffix, counts.get((commit_label(t), a + suffix), 0)))
-            entries.append((table, t, REPLACED, a, None))
-            entries += [(name, at, MERGED, a + suffix, None) for name, at, op, source, _ in self._entries() if op == MERGED and source == a]
+            entries.append((table, t, REPLACED, a, 0))
+            entries += [(name, at, MERGED, a + suffix, 0) for name, at, op, source, _ in self._entries() if op == MERGED and source == a]
         self._record(entries)
         self._remove_retired(table)
 
