@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
+from quayside.llm import topk
 from quayside.llm.topk import nearest_vectors
 from tests.conftest import data_dir
 
@@ -34,3 +36,25 @@ def test_nearest_of_odd_vectors(spark):
     got = nearest_vectors(table, table.where("vec_id % 7 = 0 or vec_id > 90"))
     assert {tuple(r) for r in got.collect()} == brute(rows, {i for i, _ in rows if i is not None and (i % 7 == 0 or i > 90)})
     assert nearest_vectors(table.limit(0), table).count() == nearest_vectors(table, table.limit(0)).count() == 0
+
+
+def test_only_the_best_pairs_leave_a_task(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-200, 200, (5000, 8))
+    scores = vectors[:50] @ vectors.T
+    reached = np.sort(scores, axis=1)[:, -6]
+    asked = pa.table({"q": range(50), "v": [*vectors[:50]], "reached": reached.astype(float)})
+    batches = pa.table({"c": range(5000), "v": [*vectors]}).to_batches(max_chunksize=3000)
+    found = pa.Table.from_batches(topk._reaching(spark.sparkContext.broadcast(asked))(iter(batches)))
+    assert {*zip(*found.to_pydict().values())} == {*zip(*map(np.ndarray.tolist, np.nonzero(scores >= reached[:, None])))}
+    lists = pa.Table.from_batches(topk._best_lists(spark.sparkContext.broadcast(asked), 6)(iter(batches)))
+    assert lists.num_rows == 50 * topk.SLICES * 6
+
+
+def test_queries_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(topk, "HELD", 100)
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(6).integers(-9, 9, (90, 4)) / 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_vectors(table, table.where("vec_id % 2 = 0")).collect()
+    assert {tuple(r) for r in got} == brute(rows, {i for i, _ in rows if i % 2 == 0})
