@@ -1,86 +1,45 @@
 """Revenue per region and day, kept current while raw sales arrive.
 
-A stateful operator holds the newest valid version of every sale. When another
-version wins, it takes the earlier one out of its region and day and adds the new
-one. Each micro-batch stores the sum of these changes per region and day, so the
-figures are the sum of all batches, whatever the order of arrival.
+Spark's state holds the newest valid version of every sale, chosen as cleaning does.
+After each micro-batch the figures are summed anew from that state, so a sale that was
+corrected counts only where it now belongs, whatever the order of arrival.
 
 Exactly once: a batch that runs again after a failure starts from the state of the
-batch before it and replaces its own changes.
+batch before it and replaces its own figures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.columns import newest_first_key
 from quayside.operators.clean import clamp_negative, valid_rows
 from quayside.schemas import SALES
 
 #: Keyed state needs this store; it keeps what does not fit in memory on disk.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_VERSION = T.StructType([f for f in SALES.source.fields if f.name != SALES.key])
-_COUNTED = T.StructType([SALES.source[c] for c in ("region", "sale_date", "amount")] + [T.StructField("sales", T.LongType())])
-_CHANGES = "region string, sale_date date, sales bigint, revenue decimal(20,2)"
-
-
-def _order(version: tuple) -> tuple:
-    """Sorts versions of one sale as ``newest_first_key`` does: the winner is the least."""
-    named = dict(zip(_VERSION.names, version))
-    updated = named[SALES.version]
-    newest = (updated is not None, None if updated is None else -_microseconds(updated))
-    return (newest, *((named[c] is None, named[c]) for c in SALES.tie_break))
-
-
-def _microseconds(time) -> int:
-    day = (time.hour * 60 + time.minute) * 60 + time.second
-    return (time.toordinal() * 86_400 + day) * 1_000_000 + time.microsecond
-
-
-class NewestVersion(StatefulProcessor):
-    """Keeps each sale's winning version; returns what a new winner changes in the figures."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.winner = handle.getValueState("winner", _VERSION)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        best = min((tuple(r[c] for c in _VERSION.names) for r in rows), key=_order)
-        before = tuple(self.winner.get()) if self.winner.exists() else None
-        if before is not None and _order(before) <= _order(best):
-            return
-        self.winner.update(best)
-        for version, sales in ((before, -1), (best, 1)):
-            if version is not None:
-                named = dict(zip(_VERSION.names, version))
-                yield Row(region=named["region"], sale_date=named["sale_date"], amount=named["amount"], sales=sales)
-
-    def close(self) -> None:
-        pass
+_FIGURES = "region string, sale_date date, sales bigint, revenue decimal(20,2), batch bigint"
 
 
 def start_revenue(raw_sales: DataFrame, folder: str) -> StreamingQuery:
     """Bring the figures in ``folder`` up to date with all that has arrived, then stop.
 
     ``raw_sales`` is a stream. A further start with the same folder goes on where
-    the last one stopped.
+    the last one stopped. Every batch reads the whole state, so batches should not be
+    small beside it.
     """
     spark = raw_sales.sparkSession
-    changes = (
-        valid_rows(raw_sales, SALES)
-        .select(*SALES.columns)
-        .groupBy(SALES.key)
-        .transformWithState(NewestVersion(), _COUNTED, outputMode="Update", timeMode="None")
-    )
+    version = F.struct(newest_first_key(SALES.version, SALES.tie_break).alias("k"), "region", "sale_date", "amount")
+    valid = valid_rows(raw_sales, SALES).where(F.col(SALES.key).isNotNull())
+    newest = valid.groupBy(SALES.key).agg(F.min(version).alias("w")).select("w.region", "w.sale_date", "w.amount")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        revenue = F.sum(F.col("sales") * F.coalesce("amount", F.lit(0))).cast("decimal(20,2)")
-        figures = clamp_negative(batch, "amount").groupBy("region", "sale_date").agg(F.sum("sales").alias("sales"), revenue.alias("revenue"))
-        figures.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
+        revenue = F.sum(F.coalesce("amount", F.lit(0))).cast("decimal(20,2)")
+        figures = clamp_negative(batch, "amount").groupBy("region", "sale_date").agg(F.count("*").alias("sales"), revenue.alias("revenue"))
+        figures.write.mode("overwrite").parquet(f"{folder}/figures/batch={batch_id}")
 
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
@@ -88,8 +47,8 @@ def start_revenue(raw_sales: DataFrame, folder: str) -> StreamingQuery:
     try:
         # The query keeps the settings that hold when it starts.
         return (
-            changes.writeStream.foreachBatch(store)
-            .outputMode("update")
+            newest.writeStream.foreachBatch(store)
+            .outputMode("complete")
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -99,11 +58,11 @@ def start_revenue(raw_sales: DataFrame, folder: str) -> StreamingQuery:
 
 
 def revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of all batches so far: region, sale_date, sales, revenue.
+    """The figures after the last batch: region, sale_date, sales, revenue.
 
     A null amount counts as 0, a negative one too. A region and day whose sales have
     all moved elsewhere has no row.
     """
-    changes = spark.read.schema(_CHANGES).parquet(f"{folder}/changes")
-    sums = changes.groupBy("region", "sale_date").agg(F.sum("sales").alias("sales"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-    return sums.where("sales > 0")
+    figures = spark.read.schema(_FIGURES).parquet(f"{folder}/figures")
+    last = figures.agg(F.max("batch")).first()[0]
+    return figures.where(F.col("batch") == F.lit(last)).drop("batch")

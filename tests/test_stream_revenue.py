@@ -45,3 +45,12 @@ def test_a_corrected_sale_leaves_its_earlier_region(spark):
         spark.sql("select " + row.format(amount, region, day)).selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) {f.name}" for f in RAW_SALES)).write.mode("append").parquet(source)
         start_revenue(arrivals(spark, source), folder).awaitTermination()
     assert [(r.region, r.sales, str(r.revenue)) for r in revenue(spark, folder).collect()] == [("Europe", 1, "7.00")]
+
+
+def test_spark_itself_keeps_the_newest_versions(spark):
+    source, folder = fresh_workspace(spark, "arrivals"), fresh_workspace(spark, "revenue")
+    jobs.read_table(spark, data_dir("sf0.001"), "raw_sales").write.parquet(source)
+    query = start_revenue(arrivals(spark, source), folder)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Python" not in plan
