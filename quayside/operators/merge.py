@@ -68,15 +68,20 @@ def checked_upsert(
     table: str,
     columns: tuple[str, ...] | None = None,
     check_source_key: bool = True,
+    write: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``upsert`` that refuses a repeated source key or a NOT NULL break.
 
     The checks run before anything is written: only inserted and updated
-    rows are tested, since kept rows are already stored.
+    rows are tested, since kept rows are already stored. With ``write``, the merged
+    rows are written to a place of their own first and tested as it returns them, so
+    that they are computed once; a breach then leaves them there unused.
     """
     if check_source_key:
         check_unique_key(source, key, table)
     merged = upsert(target, source, key, guard, columns)
+    if write is not None:
+        merged = write(merged)
     check_not_null(merged.where(F.col("action") != "keep"), not_null, table)
     return merged
 
