@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import initcap_words, newest_first_key
+from quayside.functions.columns import initcap_words, newest_first_key, ranked_version
 from quayside.schemas import CUSTOMERS, SALES, Entity
 
 
@@ -50,16 +50,18 @@ def latest_per_key(df: DataFrame, entity: Entity, extra: tuple[str, ...] = ()) -
     map task to the shuffle, never its whole group. ``extra`` columns travel
     with the winning row.
     """
-    payload_cols = [c for c in entity.columns if c != entity.key] + list(extra)
-    ranked = df.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(
-        F.min(
-            F.struct(
-                newest_first_key(entity.version, entity.tie_break).alias("k"),
-                F.struct(*payload_cols).alias("p"),
-            )
-        ).alias("_w")
-    )
-    return ranked.select(entity.key, *[F.col("_w.p")[c].alias(c) for c in payload_cols])
+    others = [entity.version, *extra]
+    ranked = df.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(newest(entity, extra).alias("_w"))
+    found = {c: F.col("_w.p")[c].alias(c) for c in others} | dict(zip(entity.tie_break, ranked_version("_w.k", entity.tie_break)))
+    return ranked.select(entity.key, *[found[c] for c in [*entity.columns, *extra] if c != entity.key])
+
+
+def newest(entity: Entity, extra: tuple[str, ...] = ()) -> Column:
+    """Aggregate that picks the newest version: its rank ``k`` and the columns ``p`` not in there.
+
+    The rank holds every tie-break column already, so no value is shuffled twice.
+    """
+    return F.min(F.struct(newest_first_key(entity.version, entity.tie_break).alias("k"), F.struct(entity.version, *extra).alias("p")))
 
 
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -11,7 +11,7 @@ only grows, every run's source winner is the best of the previous winner and
 the best row of the newly loaded batch, and the guard's outcome follows from
 running maxima. So the whole change log of all runs is derived in one pass:
 
-* per (key, load) keep the best valid row (a map-side combined aggregate);
+* per (key, load) keep the best valid row, after dealing the rows by key once;
 * per key, ordered by load (at most one row per load, so each window group
   is bounded by the number of loads, however hot the key):
   - the first load inserts its best row;
@@ -28,8 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import FAR_FUTURE, newest_first_key, ts_lit
-from quayside.operators.clean import clamp_negative, valid_rows
+from quayside.functions.columns import FAR_FUTURE, newest_first_key, ranked_version, ts_lit
+from quayside.operators.clean import clamp_negative, newest, valid_rows
 from quayside.schemas import CUSTOMERS, MART_COLUMNS, SALES, Entity
 
 COMMIT = "commit_time"
@@ -44,19 +44,13 @@ def replay_change_log(raw: DataFrame, entity: Entity, load_col: str = "load_time
     amounts clamped at zero, as cleaning writes them).
     """
     key, v = entity.key, entity.version
-    payload = [c for c in entity.columns if c != key]
-    valid = valid_rows(raw, entity).where(F.col(key).isNotNull())
+    valid = valid_rows(raw, entity).where(F.col(key).isNotNull()).select(load_col, *entity.columns)
+    # Dealt by key once, the rows need no further shuffle for the steps below.
     per_load = (
-        valid.groupBy(key, load_col)
-        .agg(
-            F.min(
-                F.struct(
-                    newest_first_key(v, entity.tie_break).alias("k"),
-                    F.struct(*payload).alias("p"),
-                )
-            ).alias("_w")
-        )
-        .select(key, F.col(load_col).alias(COMMIT), *[F.col("_w.p")[c].alias(c) for c in payload])
+        valid.repartition(key)
+        .groupBy(key, load_col)
+        .agg(newest(entity).alias("_w"))
+        .select(key, F.col(load_col).alias(COMMIT), F.col("_w.p")[v].alias(v), *ranked_version("_w.k", entity.tie_break))
     )
     by_key = Window.partitionBy(key)
     before = Window.partitionBy(key).orderBy(COMMIT).rowsBetween(Window.unboundedPreceding, -1)
