@@ -16,10 +16,11 @@ def profile_loads(raw: DataFrame, entity: Entity) -> DataFrame:
 
     Values are counted per load first (combined map-side), so a value that fills
     a whole column sends one row per map task. The first load of a value is then
-    found among one row per load. Rows are dealt evenly before that, since a task
-    that reads a whole large file would hold nearly all of its values at once.
+    found among one row per load. Rows are dealt by load before that, and
+    large loads in parts, since a task that reads a whole large file would hold nearly
+    all of its values at once.
     """
-    as_text = raw.select("load_time", *entity.columns).hint("rebalance").select("load_time", *[F.col(c).cast("string").alias(c) for c in entity.columns])
+    as_text = raw.select("load_time", *entity.columns).hint("rebalance", F.col("load_time")).select("load_time", *[F.col(c).cast("string").alias(c) for c in entity.columns])
     values = as_text.unpivot("load_time", [*entity.columns], "column_name", "value")
     counted = values.groupBy("column_name", "value", "load_time").agg(F.count("*").alias("n"))
     first_load = F.min("load_time").over(Window.partitionBy("column_name", "value"))
