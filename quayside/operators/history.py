@@ -96,18 +96,24 @@ def running_rows(steps: DataFrame, times: list) -> DataFrame:
     return reached.groupBy("run_time").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
 
 
-def state_as_of(change_log: DataFrame, entity: Entity, ts=None) -> DataFrame:
+def state_as_of(change_log: DataFrame, entity: Entity, ts=None, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The table as it stood at ``ts`` (all of history when ``ts`` is None).
 
     Latest change per key among commits at or before ``ts``, as a grouped
-    ``max_by`` (combined map-side); source columns only.
+    ``max_by`` (combined map-side); source columns only. With ``columns``, the
+    others are neither read nor shuffled.
     """
     log = change_log if ts is None else change_log.where(F.col(COMMIT) <= _as_ts(ts))
-    payload = [c for c in entity.columns if c != entity.key]
+    payload = [c for c in columns or entity.columns if c != entity.key]
     latest = log.groupBy(entity.key).agg(F.max_by(F.struct(*payload), F.col(COMMIT)).alias("_r"))
     return latest.select(entity.key, *[F.col("_r")[c].alias(c) for c in payload])
 
 
+def stored_versions(change_log: DataFrame, entity: Entity) -> DataFrame:
+    """Each key of the table with its version, which is all that a guarded merge compares."""
+    return change_log.groupBy(entity.key).agg(F.max_by(entity.version, COMMIT).alias(entity.version))
+
+
 def mart_state(mart_log: DataFrame) -> DataFrame:
     """The mart after all changes in ``mart_log``; a sale whose last row was erased has none."""
     latest = mart_log.groupBy("sale_id").agg(F.max_by(F.struct("action", *MART_COLUMNS[1:]), F.col(COMMIT)).alias("_m"))
@@ -154,6 +160,11 @@ def as_of_lookup(probes: DataFrame, versions: DataFrame, key: str, strict: bool)
 
 
 _CUSTOMER_PART = ("first_name", "last_name", "country")
+#: The columns of the clean tables that make up the mart.
+MART_SOURCES = {
+    SALES: ("sale_id", "customer_id", "product_id", "region", "discount_applied"),
+    CUSTOMERS: ("customer_id", *_CUSTOMER_PART),
+}
 
 
 def _sale_versions(sales_log: DataFrame, open_end) -> DataFrame:
@@ -206,36 +217,34 @@ def mart_as_of(sales_log: DataFrame, customers_log: DataFrame, ts=None) -> DataF
     return latest.select("sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS if c != "sale_id"])
 
 
+def _customer_histories(customers_log: DataFrame) -> DataFrame:
+    """Per customer all states ``_states`` with the time span of each, at most one per run."""
+    until = F.lead(COMMIT).over(Window.partitionBy("customer_id").orderBy(COMMIT))
+    state = F.struct(F.col(COMMIT).alias("since"), "_until", *_CUSTOMER_PART)
+    return customers_log.withColumn("_until", until).groupBy("customer_id").agg(F.collect_list(state).alias("_states"))
+
+
 def mart_change_log(sales_log: DataFrame, customers_log: DataFrame) -> DataFrame:
     """Every mart row version the runs write that differs from the stored one.
 
     A sale's joined row can change at a run where the sale gets a new
-    version (its customer as of that run, an as-of lookup), or where the
-    customer of the version in effect gets a new version. The second case
-    is an equi-join on customer_id restricted to the customer's commits
-    inside the sale version's span; its output is the real fan-out of a
-    denormalised mart, and each customer contributes at most one commit per
-    run. Consecutive equal rows of a sale (null-safe) are dropped, so only
-    real changes are stored. Columns: commit_time, action, 8 mart columns.
+    version (its customer as of that run), or where the customer of the
+    version in effect gets a new version. So each sale version meets its
+    customer's states, of which there is at most one per run, and gives a row
+    for each that held while it was in effect. Consecutive equal rows of a sale
+    (null-safe) are dropped, so only real changes are stored. Sales are shuffled
+    twice: to their customers, and by sale_id for all steps that follow.
+    Columns: commit_time, action, 8 mart columns.
     """
-    versions = _sale_versions(sales_log, ts_lit(FAR_FUTURE))
-    cust = _customer_versions(customers_log)
-    at_start = as_of_lookup(
-        versions.select("customer_id", F.col(COMMIT).alias("_t")), cust, "customer_id", strict=False
-    ).withColumnRenamed("_t", COMMIT)
-    opened = versions.join(at_start, ["customer_id", COMMIT], "inner").select(
-        "sale_id", COMMIT, _mart_row().alias("_m")
-    )
-    during = (
-        versions.alias("s")
-        .join(cust.alias("c"), "customer_id", "inner")
-        .where((F.col("c._t") > F.col(f"s.{COMMIT}")) & (F.col("c._t") < F.col("s._end")))
-        .select("sale_id", F.col("c._t").alias(COMMIT), _mart_row("c._v").alias("_m"))
-    )
-    rows = opened.unionByName(during)
-    per_sale = Window.partitionBy("sale_id").orderBy(COMMIT)
-    prev = F.lag("_m").over(per_sale)
-    changed = rows.withColumn("_prev", prev).where(F.col("_prev").isNull() | ~F.col("_m").eqNullSafe(F.col("_prev")))
+    sales = sales_log.select(*MART_SOURCES[SALES], COMMIT)
+    held = F.filter("_states", lambda s: s["_until"].isNull() | (s["_until"] > F.col(COMMIT)))
+    met = sales.join(_customer_histories(customers_log), "customer_id", "left").withColumn("_states", held)
+    by_sale = Window.partitionBy("sale_id").orderBy(COMMIT)
+    # A version without a customer still ends the one before it.
+    ended = met.withColumn("_end", F.coalesce(F.lead(COMMIT).over(by_sale), ts_lit(FAR_FUTURE)))
+    joined = ended.withColumn("_v", F.explode(F.filter("_states", lambda s: s["since"] < F.col("_end"))))
+    rows = joined.select("sale_id", F.greatest(COMMIT, "_v.since").alias(COMMIT), _mart_row().alias("_m"))
+    changed = rows.withColumn("_prev", F.lag("_m").over(by_sale)).where(F.col("_prev").isNull() | ~F.col("_m").eqNullSafe(F.col("_prev")))
     action = F.when(F.col("_prev").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     return changed.select(
         COMMIT, action.alias("action"), "sale_id", *[F.col("_m")[c].alias(c) for c in MART_COLUMNS if c != "sale_id"]
@@ -249,8 +258,8 @@ def join_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     with the data, so no broadcast is forced; adaptive execution picks the
     strategy and splits the hot guest-customer partition.
     """
-    s = sales.select("sale_id", "customer_id", "product_id", "region", "discount_applied")
-    c = customers.select("customer_id", "first_name", "last_name", "country")
+    s = sales.select(*MART_SOURCES[SALES])
+    c = customers.select(*MART_SOURCES[CUSTOMERS])
     return s.join(c, "customer_id", "inner").select(*MART_COLUMNS)
 
 

@@ -59,6 +59,21 @@ def upsert(
     return joined.withColumn("action", action).select(*[chosen[c].alias(c) for c in cols], "action", *differs)
 
 
+def upsert_newer(stored: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
+    """The rows of ``source`` with the action of a merge that updates on newer versions only.
+
+    ``stored(key, version)`` names what the table holds; its other columns decide
+    nothing. A key that ``source`` lacks gives a row of nulls with the action ``keep``.
+    """
+    held = stored.select(F.col(key).alias("_k"), F.col(version).alias("_stored"))
+    action = (
+        F.when(F.col("_k").isNull(), F.lit("insert"))
+        .when(F.coalesce(F.col(version) > F.col("_stored"), F.lit(False)), F.lit("update"))
+        .otherwise(F.lit("keep"))
+    )
+    return source.join(held, F.col(key) == F.col("_k"), "full_outer").select(*source.columns, action.alias("action"))
+
+
 def checked_upsert(
     target: DataFrame,
     source: DataFrame,

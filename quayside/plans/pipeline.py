@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from quayside.functions.columns import ts_lit
 from quayside.operators import access, history
 from quayside.operators.clean import clean_customers, clean_sales
-from quayside.operators.merge import ACTIONS, action_counts, always, newer_version, upsert
+from quayside.operators.merge import ACTIONS, action_counts, always, upsert, upsert_newer
 from quayside.schemas import (
     CUSTOMERS,
     DEFAULTS,
@@ -36,6 +36,7 @@ from quayside.schemas import (
     SALES,
     Entity,
 )
+from quayside.session import written
 from quayside.sources import landing
 from quayside.sources.store import Store
 
@@ -266,16 +267,17 @@ class Warehouse:
         upto = loaded_upto or run_time
         source = _clean(self.raw(entity).where(F.col("load_time") <= ts_lit(upto)), entity)
         run_time = self.store.next_time(entity.clean_table, run_time)
-        merged = upsert(self.clean_table(entity), source, entity.key, newer_version(entity.version), entity.columns)
-        written = F.col("action") != "keep"
+        stored = history.stored_versions(self.change_log(entity.clean_table), entity)
+        merged = upsert_newer(stored, source, entity.key, entity.version)
+        new = F.col("action") != "keep"
         got = self.store.write_commit(
             entity.clean_table,
             merged.select(ts_lit(run_time).alias("commit_time"), "action", *entity.columns),
             run_time,
             "merge",
-            checks={f"null_{c}": F.count_if(written & F.col(c).isNull()) for c in entity.declared_not_null},
+            checks={f"null_{c}": F.count_if(new & F.col(c).isNull()) for c in entity.declared_not_null},
             metrics=_action_metrics(),
-            where=written,
+            where=new,
             merged=self.store.sources(entity.raw_table, upto),
         )
         return {a: got[a] for a in ("insert", "update", "keep")}
@@ -288,8 +290,10 @@ class Warehouse:
         stored ones are appended as the run's commit.
         """
         run_time = self.store.next_time(MART_TABLE, run_time)
-        source = history.join_sales_customers(self.clean_table(SALES), self.clean_table(CUSTOMERS))
-        merged = upsert(self.mart(), source, "sale_id", always, MART_COLUMNS, changed=True).checkpoint()
+        source = history.join_sales_customers(
+            *(history.state_as_of(self.change_log(e.clean_table), e, columns=history.MART_SOURCES[e]) for e in (SALES, CUSTOMERS))
+        )
+        merged = written(upsert(self.mart(), source, "sale_id", always, MART_COLUMNS, changed=True), "merged-mart")
         changed = merged.where("changed").select(ts_lit(run_time).alias("commit_time"), "action", *MART_COLUMNS)
         self.store.write_commit(MART_TABLE, changed, run_time, "merge", merged=self.clean_commits())
         return merged.drop("changed")
@@ -330,9 +334,9 @@ class Warehouse:
         customers_log = history.replay_change_log(raw_c, CUSTOMERS)
         for entity, log in ((SALES, sales_log), (CUSTOMERS, customers_log)):
             checks = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in entity.declared_not_null}
-            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks, cluster_by=entity.key, merged=self.store.sources(entity.raw_table, _dt.datetime.max))
+            self.store.write_commits(entity.clean_table, log, "commit_time", "rebuild", times, checks=checks, dealt=True, merged=self.store.sources(entity.raw_table, _dt.datetime.max))
         mart_log = history.mart_change_log(self.change_log(SALES.clean_table), self.change_log(CUSTOMERS.clean_table))
-        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times, cluster_by="sale_id", merged=self.clean_commits())
+        self.store.write_commits(MART_TABLE, mart_log, "commit_time", "rebuild", times, dealt=True, merged=self.clean_commits())
 
 
 def _action_metrics() -> dict:

@@ -29,6 +29,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,10 @@ COMMITS = T.StructType(
     ]
 )
 
+_ARROW_COMMITS = pa.schema(
+    [("table_name", pa.string()), ("commit_time", pa.timestamp("us")), ("operation", pa.string()), ("attempt", pa.string()), ("rows_written", pa.int64())]
+)
+
 #: Operation of the entries that name a commit which a table has merged.
 MERGED = "merged"
 #: Operation of the entries that name a commit's folder which another one replaced.
@@ -90,7 +95,9 @@ class Store:
 
     def _record(self, rows: list[tuple]) -> None:
         self._entries()
-        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        # From Arrow, Spark keeps so few rows in the plan and starts no job to read them.
+        entries = pa.Table.from_pylist([dict(zip(COMMITS.names, row)) for row in rows], _ARROW_COMMITS)
+        self.spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         self._known.extend(rows)
 
     def _entries(self) -> list[tuple]:
@@ -187,6 +194,15 @@ class Store:
     def _merges(self, table: str, time: _dt.datetime, sources: set[str]) -> list[tuple]:
         return [(table, time, MERGED, source, 0) for source in sorted(sources - self.merged(table))]
 
+    def record_unchanged(self, table: str, commit_time: _dt.datetime, operation: str, merged: set[str] = frozenset()) -> None:
+        """Record a commit that changes no row; nothing is written for it."""
+        self._record([(table, commit_time, operation, uuid.uuid4().hex, 0), *self._merges(table, commit_time, merged)])
+
+    def has_new(self, table: str, merged: set[str], upto: _dt.datetime) -> bool:
+        """Whether ``read_new`` may find a row, as far as the commit record tells."""
+        base_read = table not in self.bases or _BASE + commit_label(_dt.datetime.max) in merged
+        return not base_read or any(attempt not in merged for _, attempt in self._filled(table, self.visible(table, upto)))
+
     def record_all(self, entries: list[tuple]) -> None:
         """Record written commits together: one append makes them all visible."""
         self._record(entries)
@@ -201,6 +217,7 @@ class Store:
         checks: dict | None = None,
         cluster_by: str | None = None,
         merged: set[str] = frozenset(),
+        dealt: bool = False,
     ) -> None:
         """Write many commits in one job, one folder per distinct ``time_col``.
 
@@ -210,7 +227,9 @@ class Store:
         above zero no commit is recorded. Rows are range-partitioned on
         (``time_col``, ``cluster_by``) first, so each task writes a few
         commit folders instead of one small file in every folder, while a
-        large commit still spreads over several tasks.
+        large commit still spreads over several tasks. With ``dealt``, a shuffle
+        by key has spread the rows of every commit already; each task then
+        writes what it holds, and no row is shuffled again.
         """
         from quayside.operators.constraints import ConstraintViolation
 
@@ -218,7 +237,7 @@ class Store:
         attempt = uuid.uuid4().hex
         order = [F.col(time_col)] + ([F.col(cluster_by)] if cluster_by else [])
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        labelled = df.repartitionByRange(parts, *order).withColumns(
+        labelled = (df if dealt else df.repartitionByRange(parts, *order)).withColumns(
             {"_commit": F.date_format(F.col(time_col), _LABEL_SQL), "_attempt": F.lit(attempt)}
         )
         obs = None
