@@ -146,7 +146,7 @@ def sync_extracts(wh: Warehouse, mart_log: DataFrame, role_map: DataFrame, runs:
     ``role_extract`` reads a copy.
     """
     changes = access.extract_changes(mart_log, role_map)
-    wh.store.write_commits(EXTRACTS_TABLE, changes, "run_time", "sync", runs, cluster_by="sale_id")
+    wh.store.write_commits(EXTRACTS_TABLE, changes, "run_time", "sync", runs, dealt=True)
     return wh.store.read(EXTRACTS_TABLE, changes.schema)
 
 
