@@ -1,13 +1,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
 from quayside.llm.components import connected_components
 from quayside.llm.exact import exact_duplicates
-from quayside.llm.minhash import least_matches, near_duplicates
+from quayside.llm.minhash import _links_between, least_matches, near_duplicates
 from quayside.llm.words import hash_words
 from tests.conftest import data_dir
 from tests.llm.conftest import BREAKS, words
@@ -111,3 +112,12 @@ def test_exact_duplicates_match_grouping(spark, odd_docs):
 
 def test_needed_matches_follow_the_threshold():
     assert [least_matches(p) for p in (1, 80, 85, 100)] == [1, 36, 40, 64]
+
+
+def test_comparing_many_short_sets_takes_little_memory():
+    sets = [np.arange(i, i + 10) for i in range(2000)]
+    tracemalloc.start()
+    links = _links_between(sets, sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.sum() == 2000 + 2 * 1999 and peak < 150_000_000
