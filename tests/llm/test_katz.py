@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.katz import score_texts
+from quayside.llm.katz import _looked_up, score_texts
 from tests.conftest import data_dir
 from tests.llm.conftest import words
 
@@ -94,3 +94,11 @@ def test_scores_stay_with_their_texts_when_files_are_packed_anew(spark):
     finally:
         spark.conf.set(packing, before)
     assert got == {i: (i + 1, i + 1) for i in range(90)}
+
+
+def test_only_pairs_of_rare_words_are_moved(spark):
+    pairs = spark.range(1000).select(F.when(F.col("id") < 3, F.col("id")).otherwise(9).alias("w"), F.col("id").alias("h"))
+    table = spark.createDataFrame([(0, 0.1, False), (1, 0.2, False), (9, 0.7, True)], "w long, p double, often boolean")
+    found, moved = _looked_up(pairs, table, "w", F.col("often"))
+    assert {(r.w, r.h) for r in moved.collect()} == {(0, 0), (1, 1)}
+    assert sorted(found.collect()) == sorted(pairs.join(table, "w").collect())
